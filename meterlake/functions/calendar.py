@@ -6,6 +6,8 @@ zone and a daylight-saving change never shortens or lengthens a trip.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,6 +86,14 @@ def file_name_for_month(month: str) -> str:
     return f"{FILE_PREFIX}{month}{FILE_SUFFIX}"
 
 
+def month_of_file_name(name: str) -> str:
+    """The `YYYY-MM` in a monthly file name (driver-side, for ledger metadata)."""
+    m = re.search(FILE_MONTH_PATTERN, name)
+    if not m:
+        raise ValueError(f"not a monthly file name: {name!r}")
+    return m.group(1)
+
+
 def month_of_file(source_file: Column | str = SOURCE_FILE) -> Column:
     """The `YYYY-MM` a monthly file name claims to hold."""
     return F.regexp_extract(_c(source_file), FILE_MONTH_PATTERN, 1)

@@ -150,3 +150,47 @@ def redelivery_report(trips: DataFrame, decisions: DataFrame) -> DataFrame:
             for c in ("rows_loaded", "rows_new", "only_in_loaded", "only_in_new")
         ],
     )
+
+
+def lineage_audit(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per layer and file: rows, distinct ingest stamps (1 when correct), distinct
+    transform stamps (silver only) and whether silver carried bronze's ingest
+    stamp unchanged. Both sides reduce to one row per file before they meet."""
+    b = bronze.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("_ingested_at").alias("ingest_stamps"),
+        F.min("_ingested_at").alias("_b_min"),
+        F.max("_ingested_at").alias("_b_max"),
+    )
+    s = silver.groupBy(SOURCE_FILE).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("_ingested_at").alias("ingest_stamps"),
+        F.count_distinct("_transformed_at").alias("transform_stamps"),
+        F.min("_ingested_at").alias("_s_min"),
+        F.max("_ingested_at").alias("_s_max"),
+    )
+    matches = (
+        F.coalesce(
+            (F.col("_s_min") == F.col("_b_min"))
+            & (F.col("_s_max") == F.col("_b_max"))
+            & (F.col("_b_min") == F.col("_b_max")),
+            F.lit(False),
+        )
+    )
+    silver_rows = s.join(b.select(SOURCE_FILE, "_b_min", "_b_max"), SOURCE_FILE, "left").select(
+        F.lit("silver").alias("layer"),
+        SOURCE_FILE,
+        "rows",
+        "ingest_stamps",
+        "transform_stamps",
+        matches.alias("ingest_matches_bronze"),
+    )
+    bronze_rows = b.select(
+        F.lit("bronze").alias("layer"),
+        SOURCE_FILE,
+        "rows",
+        "ingest_stamps",
+        F.lit(None).cast("long").alias("transform_stamps"),
+        F.lit(None).cast("boolean").alias("ingest_matches_bronze"),
+    )
+    return bronze_rows.unionByName(silver_rows)

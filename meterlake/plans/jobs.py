@@ -10,12 +10,16 @@ checkpoint folder (`spark.checkpoint.dir`) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterlake.operators import aggregates, audit, cleaning, quality
+from meterlake.operators import aggregates, audit, cleaning, history, quality
 from meterlake.operators.conform import time_features
 from meterlake.operators.requests import month_argument_check as _month_argument_check
+from meterlake.plans import loads, publish
 from meterlake.plans.layers import TripLayers
+from meterlake.schemas import BRONZE_TABLE, SILVER_TABLE
 from meterlake.sources import landing as landing_src
+from meterlake.sources.warehouse import Warehouse, fresh_root
 
 # ---------------------------------------------------------------- row layers
 
@@ -156,3 +160,178 @@ def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.check_accepted_values(TripLayers(spark, tables_dir).views())
+
+
+# ---------------------------------------------------------------- loading jobs
+#
+# These run the real loads into a fresh warehouse under the shared checkpoint
+# folder, then read back what was committed.
+
+
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, fresh_root(spark, label))
+
+
+def _loaded(
+    spark: SparkSession, tables_dir: str, label: str, silver: bool = True, per_month: bool = False
+) -> Warehouse:
+    """A fresh warehouse with every delivery loaded to bronze and, optionally,
+    silver (month by month, or all outstanding months in one job: the ledger and
+    rows are the same either way)."""
+    wh = _warehouse(spark, label)
+    trips = landing_src.read_trips(spark, tables_dir)
+    landing = landing_src.read_landing(spark, tables_dir)
+    if silver:
+        loads.load_all(wh, trips, landing, per_month_silver=per_month)
+    else:
+        loads.load_bronze(wh, trips, landing)
+    return wh
+
+
+def _refreshed(spark: SparkSession, tables_dir: str, label: str):
+    wh = _loaded(spark, tables_dir, label)
+    return wh, loads.refresh_gold(wh)
+
+
+def bronze_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivery once into bronze, in arrival order; return bronze."""
+    return _loaded(spark, tables_dir, "bronze", silver=False).read_bronze()
+
+
+def silver_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load bronze, then silver one month at a time in bronze load order; return silver."""
+    return _loaded(spark, tables_dir, "silver", per_month=True).read_silver()
+
+
+def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load, then overwrite the four gold tables; one row per written table."""
+    _, results = _refreshed(spark, tables_dir, "gold")
+    return loads.gold_refresh_frame(spark, results)
+
+
+def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After a refresh, each gold table's trip total against silver's row count."""
+    wh, results = _refreshed(spark, tables_dir, "reconcile")
+    silver_rows = wh.read_silver().count()
+    return spark.createDataFrame(
+        [(name, total, silver_rows, total == silver_rows) for name, _, total in results],
+        "table_name string, gold_trips bigint, silver_rows bigint, matches boolean",
+    )
+
+
+def reports_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the staging and mart views over gold; one row per view with its row count."""
+    wh, _ = _refreshed(spark, tables_dir, "reports")
+    views = publish.build_reports(wh)
+    return spark.createDataFrame(publish.view_row_counts(views), "view_name string, row_count bigint")
+
+
+def data_checks_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the views, then run every declared data test on them."""
+    wh, _ = _refreshed(spark, tables_dir, "checks")
+    return publish.run_checks(publish.build_reports(wh))
+
+
+def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger after loading every delivery and one gold refresh."""
+    wh, _ = _refreshed(spark, tables_dir, "ledger")
+    return wh.ledger()
+
+
+def load_history(spark: SparkSession, tables_dir: str, table_name: str = SILVER_TABLE) -> DataFrame:
+    wh = _loaded(spark, tables_dir, "history")
+    return history.load_history(wh.ledger(), table_name)
+
+
+def growth_summary(spark: SparkSession, tables_dir: str, table_name: str = BRONZE_TABLE) -> DataFrame:
+    wh = _loaded(spark, tables_dir, "growth", silver=False)
+    return history.growth_summary(wh.ledger(), table_name)
+
+
+def version_status(
+    spark: SparkSession, tables_dir: str, table_name: str = SILVER_TABLE, current_load_id: int = 1
+) -> DataFrame:
+    wh = _loaded(spark, tables_dir, "status")
+    return history.version_status(wh.ledger(), table_name, current_load_id)
+
+
+def read_as_of(spark: SparkSession, tables_dir: str, table: str = "silver", load_id: int = 1) -> DataFrame:
+    """A layer exactly as it was right after its n-th commit."""
+    wh = _loaded(spark, tables_dir, "asof", silver=(table == "silver"))
+    return wh.read_layer(SILVER_TABLE if table == "silver" else BRONZE_TABLE, load_id)
+
+
+def gold_as_of_load(spark: SparkSession, tables_dir: str, load_id: int = 5) -> DataFrame:
+    """Daily summary recomputed from silver as of a past load."""
+    wh = _loaded(spark, tables_dir, "gold-asof")
+    return aggregates.daily_summary(wh.read_silver(load_id))
+
+
+def peak_hours_as_of_load(spark: SparkSession, tables_dir: str, load_id: int = 3) -> DataFrame:
+    """Busiest-hours report recomputed from silver as of a past load."""
+    wh = _loaded(spark, tables_dir, "peak-asof")
+    layers = TripLayers(spark, tables_dir, wh.clock)
+    return layers.mart("peak_hours", silver=wh.read_silver(load_id))
+
+
+def lineage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _loaded(spark, tables_dir, "lineage")
+    return audit.lineage_audit(wh.read_bronze(), wh.read_silver())
+
+
+def loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file name: in bronze, in silver (ledger, 0 rows allowed) and
+    the delivery that was loaded."""
+    wh = _loaded(spark, tables_dir, "loaded")
+    names = landing_src.read_landing(spark, tables_dir).select("file_name").distinct()
+    in_bronze = wh.read_bronze().select(F.col("_source_file").alias("file_name")).distinct()
+    in_silver = (
+        wh.ledger().where(F.col("table_name") == SILVER_TABLE).select(F.col("source_file").alias("file_name")).distinct()
+    )
+    return (
+        names.join(in_bronze.withColumn("in_bronze", F.lit(True)), "file_name", "left")
+        .join(in_silver.withColumn("in_silver", F.lit(True)), "file_name", "left")
+        .join(wh.deliveries(), "file_name", "left")
+        .select(
+            "file_name",
+            F.coalesce("in_bronze", F.lit(False)).alias("in_bronze"),
+            F.coalesce("in_silver", F.lit(False)).alias("in_silver"),
+            F.when(F.col("in_bronze"), F.col("arrival_id")).alias("arrival_id"),
+        )
+    )
+
+
+def load_restart_recovery(spark: SparkSession, tables_dir: str, month: str = "2024-01") -> DataFrame:
+    """Stop one month's bronze load between writing its rows and recording it,
+    then rerun every load; per file, rows on disk and ledger rows."""
+    wh = _warehouse(spark, "recovery")
+    trips = landing_src.read_trips(spark, tables_dir)
+    landing = landing_src.read_landing(spark, tables_dir)
+    loads.load_bronze(wh, trips, landing, month, commit=False)
+    stopped_visible = wh.read_bronze().count()
+    if stopped_visible:
+        raise AssertionError("rows of an unrecorded load are visible to readers")
+    loads.load_bronze(wh, trips, landing)
+    ledger = (
+        wh.ledger()
+        .where(F.col("table_name") == BRONZE_TABLE)
+        .groupBy(F.col("source_file").alias("_source_file"))
+        .agg(F.count(F.lit(1)).alias("ledger_rows"))
+    )
+    on_disk = wh.read_uncommitted_scan(BRONZE_TABLE).groupBy("_source_file").agg(F.count(F.lit(1)).alias("rows"))
+    return on_disk.join(ledger, "_source_file", "left").select(
+        "_source_file", "rows", F.coalesce("ledger_rows", F.lit(0)).cast("long").alias("ledger_rows")
+    )
+
+
+def month_range_backfill(
+    spark: SparkSession, tables_dir: str, first: str = "2024-01", last: str = "2024-10", reports: bool = True
+) -> DataFrame:
+    """Load a month range through bronze, silver and gold, then reports and checks;
+    return the resulting silver rows."""
+    wh = _warehouse(spark, "backfill")
+    trips = landing_src.read_trips(spark, tables_dir)
+    landing = landing_src.read_landing(spark, tables_dir)
+    loads.backfill(wh, trips, landing, first, last, reports)
+    return wh.read_silver()
