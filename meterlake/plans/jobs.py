@@ -335,3 +335,72 @@ def month_range_backfill(
     landing = landing_src.read_landing(spark, tables_dir)
     loads.backfill(wh, trips, landing, first, last, reports)
     return wh.read_silver()
+
+
+def scheduled_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the scheduler's requested task runs in order; one outcome per request."""
+    from meterlake.plans.scheduler import replay_frame, replay_requests
+
+    wh = _warehouse(spark, "requests")
+    rows = replay_requests(
+        wh,
+        landing_src.read_trips(spark, tables_dir),
+        landing_src.read_landing(spark, tables_dir),
+        landing_src.read_requests(spark, tables_dir),
+    )
+    return replay_frame(spark, rows)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def streaming_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver kept current by a stream over bronze commits, with a stop and restart
+    midway: deliveries are loaded to bronze in two runs, the stream catches up
+    after each from its checkpoint."""
+    from meterlake.streaming.silver_stream import silver_from_bronze_commits
+
+    wh = _warehouse(spark, "silver-stream")
+    trips = landing_src.read_trips(spark, tables_dir)
+    landing = landing_src.read_landing(spark, tables_dir)
+    first, second = _split_by_arrival(landing)
+    for part in (first, second):
+        for row in part:
+            loads.load_bronze(wh, trips, landing.where(F.col("arrival_id") == row["arrival_id"]))
+        silver_from_bronze_commits(wh)
+    return wh.read_silver()
+
+
+def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily summary maintained from silver commits by a stream with per-date state."""
+    from meterlake.streaming.gold_stream import DailyGoldState, daily_gold_from_silver_commits
+
+    wh = _warehouse(spark, "gold-stream")
+    trips = landing_src.read_trips(spark, tables_dir)
+    landing = landing_src.read_landing(spark, tables_dir)
+    state = DailyGoldState(wh)
+    loads.load_bronze(wh, trips, landing)
+    bronze_files = wh.committed_files(BRONZE_TABLE)
+    half = len(bronze_files) // 2
+    for chunk in (bronze_files[:half], bronze_files[half:]):
+        for f in chunk:
+            loads.load_silver_files(wh, [f])
+        daily_gold_from_silver_commits(wh, state)
+    return state.summary()
+
+
+def _split_by_arrival(landing: DataFrame):
+    # One row per delivery (the manifest), in arrival order.
+    rows = landing.orderBy(*landing_src.arrival_order()).select("arrival_id").collect()
+    half = len(rows) // 2
+    return rows[:half], rows[half:]
+
+
+# ---------------------------------------------------------------- model
+
+
+def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare model trained before October 2024, scored on October."""
+    from meterlake.operators.fare_model import fare_estimate_model as fit_and_score
+
+    return fit_and_score(TripLayers(spark, tables_dir).silver)

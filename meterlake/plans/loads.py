@@ -75,18 +75,21 @@ def load_bronze(
     landing: DataFrame,
     month: str | None = None,
     commit: bool = True,
+    months: list[str] | None = None,
 ) -> list[FileResult]:
     """Load outstanding deliveries into bronze, unchanged, with file lineage.
 
     Deliveries are judged in arrival order: a non-conforming schema is rejected
     and changes nothing; a file name already in the ledger (or accepted earlier
-    in the same run) is skipped; the rest are loaded. With `month`, only that
-    month's file is considered. `commit=False` writes the rows but stops before
-    the ledger rows (used to exercise crash recovery).
+    in the same run) is skipped; the rest are loaded in one job. With `month`,
+    only that month's file is considered; with `months`, only those months, and
+    their ledger rows follow the given month order. `commit=False` writes the
+    rows but stops before the ledger rows (used to exercise crash recovery).
     """
     check_month(month)
-    if month is not None:
-        landing = landing.where(F.col("file_name") == file_name_for_month(month))
+    wanted = [month] if month is not None else [check_month(m) for m in months or []]
+    if wanted:
+        landing = landing.where(F.col("file_name").isin([file_name_for_month(m) for m in wanted]))
     loaded = wh.spark.createDataFrame(
         [(f,) for f in wh.committed_files(BRONZE_TABLE)], "file_name string"
     )
@@ -102,6 +105,9 @@ def load_bronze(
         if r["decision"] != landing_src.ACCEPTED
     ]
     accepted = [r for r in deliveries if r["decision"] == landing_src.ACCEPTED]
+    if wanted:
+        rank = {file_name_for_month(m): i for i, m in enumerate(wanted)}
+        accepted.sort(key=lambda r: rank[r["file_name"]])
     if not accepted:
         return results
     lookup = wh.spark.createDataFrame(
@@ -124,18 +130,22 @@ def load_bronze(
 # ------------------------------------------------------------------ silver
 
 
-def load_silver(wh: Warehouse, month: str | None = None) -> list[FileResult]:
+def load_silver(wh: Warehouse, month: str | None = None, months: list[str] | None = None) -> list[FileResult]:
     """Clean and conform outstanding bronze months into silver.
 
     With `month`, only that month's file: skipped when already in silver,
-    `no_input` (nothing written) when bronze has no such file. Without, every
-    bronze file not yet in silver, in bronze load order, in one job. A month
-    whose rows all fail cleaning is still recorded, with 0 rows.
+    `no_input` (nothing written) when bronze has no such file. With `months`,
+    the outstanding ones among them, in that order, in one job. Without either,
+    every bronze file not yet in silver, in bronze load order, in one job. A
+    month whose rows all fail cleaning is still recorded, with 0 rows.
     """
     check_month(month)
     bronze_ledger = {r["source_file"]: r["added_rows"] for r in wh.ledger_rows(BRONZE_TABLE)}
     in_silver = set(wh.committed_files(SILVER_TABLE))
-    if month is not None:
+    if months is not None:
+        names = [file_name_for_month(check_month(m)) for m in months]
+        todo = [f for f in names if f in bronze_ledger and f not in in_silver]
+    elif month is not None:
         name = file_name_for_month(month)
         if name in in_silver:
             return [FileResult(name, SKIPPED)]
@@ -144,6 +154,15 @@ def load_silver(wh: Warehouse, month: str | None = None) -> list[FileResult]:
         todo = [name]
     else:
         todo = [f for f in bronze_ledger if f not in in_silver]
+    return load_silver_files(wh, todo)
+
+
+def load_silver_files(wh: Warehouse, files: list[str]) -> list[FileResult]:
+    """Clean and conform the given committed bronze files into silver, in the given
+    order, in one job; files already in silver or not in bronze are skipped."""
+    bronze_ledger = {r["source_file"]: r["added_rows"] for r in wh.ledger_rows(BRONZE_TABLE)}
+    in_silver = set(wh.committed_files(SILVER_TABLE))
+    todo = [f for f in dict.fromkeys(files) if f in bronze_ledger and f not in in_silver]
     if not todo:
         return []
     bronze = wh.read_bronze().where(F.col(SOURCE_FILE).isin(todo))
@@ -212,15 +231,19 @@ def backfill(
     last: str = "2024-10",
     reports: bool = True,
 ) -> dict:
-    """Load a range of months through bronze and silver in month order, refresh
-    gold once at the end, then optionally publish reports and run the data tests.
-    Loaded months are skipped, so a rerun adds nothing."""
+    """Load a range of months through bronze and silver, refresh gold once at the
+    end, then optionally publish reports and run the data tests.
+
+    Each layer is one job over all outstanding months of the range (a multi-file
+    read and a partitioned write), with one ledger row per month in month order,
+    which is the same state as loading the months one by one. Loaded months are
+    skipped, so a rerun adds nothing.
+    """
     from meterlake.plans.publish import build_reports, run_checks
 
     months = month_range(first, last)
-    for m in months:
-        load_bronze(wh, trips, landing, m)
-        load_silver(wh, m)
+    load_bronze(wh, trips, landing, months=months)
+    load_silver(wh, months=months)
     out = {"months": months, "gold": refresh_gold(wh)}
     if reports:
         views = build_reports(wh)
