@@ -16,7 +16,9 @@ from meterlake.schemas import SOURCE_FILE
 FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
 # A month argument is exactly four digits, a hyphen and a month 01 to 12.
-MONTH_PATTERN = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+MONTH_CORE = r"[0-9]{4}-(0[1-9]|1[0-2])"
+# Anchored for Spark (Java regex); \z also rejects a trailing line break.
+MONTH_PATTERN = rf"^{MONTH_CORE}\z"
 FILE_MONTH_PATTERN = r"([0-9]{4}-[0-9]{2})\.parquet$"
 
 

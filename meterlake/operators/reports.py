@@ -23,7 +23,10 @@ from meterlake.schemas import CREATED_AT
 
 DEFAULT_WINDOW = (dt.date(2024, 1, 1), dt.date(2024, 10, 31))
 
-_ALL = Window.partitionBy()
+
+def _all() -> Window:
+    # Gold-sized frames only: an unpartitioned window over one row per group.
+    return Window.partitionBy()
 
 
 def stg_trips_by_hour(gold: DataFrame) -> DataFrame:
@@ -79,7 +82,7 @@ def peak_hours(stg: DataFrame) -> DataFrame:
         "total_trips",
         "avg_fare",
         "avg_trip_distance",
-        share2(F.col("total_trips"), F.sum("total_trips").over(_ALL)).alias("pct_of_daily_trips"),
+        share2(F.col("total_trips"), F.sum("total_trips").over(_all())).alias("pct_of_daily_trips"),
         time_period("pickup_hour").alias("time_period"),
     ).orderBy(F.desc("total_trips"), "pickup_hour")
 
@@ -87,14 +90,14 @@ def peak_hours(stg: DataFrame) -> DataFrame:
 def revenue_by_payment(stg: DataFrame) -> DataFrame:
     """Revenue and trip shares per payment label, from the rounded values shown;
     highest revenue first (ties by label)."""
-    total_revenue = F.sum(F.col("total_revenue").try_cast("decimal(18,2)")).over(_ALL)
+    total_revenue = F.sum(F.col("total_revenue").try_cast("decimal(18,2)")).over(_all())
     return stg.select(
         "payment_type",
         "total_trips",
         "total_revenue",
         "avg_tip",
         share2(F.col("total_revenue"), total_revenue).alias("pct_of_total_revenue"),
-        share2(F.col("total_trips"), F.sum("total_trips").over(_ALL)).alias("pct_of_total_trips"),
+        share2(F.col("total_trips"), F.sum("total_trips").over(_all())).alias("pct_of_total_trips"),
     ).orderBy(F.desc("total_revenue"), "payment_type")
 
 
@@ -108,7 +111,7 @@ def vendor_comparison(stg: DataFrame) -> DataFrame:
         "avg_distance",
         "avg_duration_minutes",
         ratio2(F.col("avg_fare"), F.col("avg_distance")).alias("fare_per_mile"),
-        share2(F.col("total_trips"), F.sum("total_trips").over(_ALL)).alias("market_share_pct"),
+        share2(F.col("total_trips"), F.sum("total_trips").over(_all())).alias("market_share_pct"),
     ).orderBy(F.desc("total_trips"), "vendor_name")
 
 

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.calendar import MONTH_PATTERN, file_name_for_month, month_of_file_name
+from meterlake.functions.calendar import MONTH_CORE, file_name_for_month, month_of_file_name
 from meterlake.operators import aggregates
 from meterlake.operators.conform import clean_and_conform
 from meterlake.operators.joins import join_lookup
@@ -52,7 +52,7 @@ def check_month(month: str | None) -> str | None:
     """Validate a `--month` style argument: exactly `YYYY-MM`, month 01 to 12."""
     if month is None:
         return None
-    if not isinstance(month, str) or not re.fullmatch(MONTH_PATTERN.strip("^$"), month):
+    if not isinstance(month, str) or not re.fullmatch(MONTH_CORE, month):
         raise InvalidMonth(f"month must be YYYY-MM, got {month!r}")
     return month
 
