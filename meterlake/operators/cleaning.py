@@ -47,14 +47,29 @@ def own_month_ok(pickup: str = "tpep_pickup_datetime", source_file: str = SOURCE
     return _ok(in_file_month(pickup, source_file))
 
 
+def keep_predicate() -> Column:
+    """Filter condition for rows passing every rule. NULL (a NULL or NaN tested
+    value) drops the row in a filter, so no coalescing is needed here, and the
+    plain comparisons are pushed into the Parquet scan."""
+    fare, dist = F.col("fare_amount"), F.col("trip_distance")
+    return (
+        (fare > 0)
+        & (fare <= FARE_MAX)
+        & (dist > 0)
+        & (dist <= DISTANCE_MAX)
+        & (F.col("passenger_count") > 0)
+        & in_file_month("tpep_pickup_datetime", SOURCE_FILE)
+    )
+
+
 def keep_mask() -> Column:
-    """True for rows that pass every cleaning rule."""
-    return fare_ok() & distance_ok() & passengers_ok() & own_month_ok()
+    """True for rows that pass every cleaning rule, false otherwise (never NULL)."""
+    return _ok(keep_predicate())
 
 
 def valid_trips(bronze: DataFrame) -> DataFrame:
     """Raw rows passing the four rules, unchanged: the 19 raw columns and `_source_file`."""
-    return bronze.where(keep_mask()).select(*RAW_COLUMNS, SOURCE_FILE)
+    return bronze.where(keep_predicate()).select(*RAW_COLUMNS, SOURCE_FILE)
 
 
 def with_rule_flags(bronze: DataFrame) -> DataFrame:

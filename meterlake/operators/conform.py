@@ -17,7 +17,7 @@ from meterlake.functions.calendar import (
     weekday_monday0,
 )
 from meterlake.functions.labels import payment_label, vendor_name
-from meterlake.operators.cleaning import keep_mask
+from meterlake.operators.cleaning import keep_predicate
 from meterlake.schemas import INGESTED_AT, SOURCE_FILE, TRANSFORMED_AT
 
 PU, DO = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -68,4 +68,4 @@ def conform(valid: DataFrame, transformed_at: Column) -> DataFrame:
 
 def clean_and_conform(bronze: DataFrame, transformed_at: Column) -> DataFrame:
     """Bronze rows to silver rows: the cleaning filter, then the conforming projection."""
-    return conform(bronze.where(keep_mask()), transformed_at)
+    return conform(bronze.where(keep_predicate()), transformed_at)
