@@ -29,11 +29,18 @@ def _c(col: Column | str) -> Column:
 def duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:
     """Minutes from pickup to dropoff, rounded to 2 places halves to even.
 
-    Computed on exact decimals from the microsecond difference, so the rounding
-    never depends on floating-point error. Zero and negative durations stay.
+    The wall-clock difference of two `timestamp_ntz` values is a zone-free
+    interval (unlike `timestamp_diff`, which goes through the session time
+    zone and loses an hour across a daylight-saving gap). Its parts are summed
+    to exact decimal seconds, so the rounding never depends on floating-point
+    error. Zero and negative durations stay.
     """
-    micros = F.timestamp_diff("MICROSECOND", _c(pickup), _c(dropoff)).cast("decimal(20,0)")
-    return F.bround(micros / F.lit(60_000_000).cast("decimal(10,0)"), 2).cast("double")
+    gap = _c(dropoff) - _c(pickup)
+    whole_minutes = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)) * 60 + F.extract(
+        F.lit("MINUTE"), gap
+    )
+    seconds = whole_minutes.cast("decimal(20,0)") * 60 + F.extract(F.lit("SECOND"), gap)
+    return F.bround(seconds / F.lit(60).cast("decimal(2,0)"), 2).cast("double")
 
 
 def hour_of_day(ts: Column | str) -> Column:
@@ -101,9 +108,21 @@ def month_of_file(source_file: Column | str = SOURCE_FILE) -> Column:
     return F.regexp_extract(_c(source_file), FILE_MONTH_PATTERN, 1)
 
 
+def month_key(month: Column | str) -> Column:
+    """`year * 12 + month` of a `YYYY-MM` text; NULL when malformed."""
+    c = _c(month)
+    year = F.substring(c, 1, 4).try_cast("int")
+    mon = F.substring(c, 6, 2).try_cast("int")
+    return F.when((F.length(c) == 7) & mon.between(1, 12), year * 12 + mon)
+
+
 def in_file_month(ts: Column | str, source_file: Column | str = SOURCE_FILE) -> Column:
     """True when the time lies in [first instant of the file's month, first instant
-    of the next month); NULL when the time is NULL."""
-    month = month_of_file(source_file)
+    of the next month); NULL when the time is NULL or the name has no month.
+
+    Same as comparing with the month's bounds, but as one integer comparison of
+    calendar months, so the per-row cost is a few arithmetic operations rather
+    than building two timestamps for every row.
+    """
     t = _c(ts)
-    return (t >= month_start(month)) & (t < next_month_start(month))
+    return (F.year(t) * 12 + F.month(t)) == month_key(month_of_file(source_file))

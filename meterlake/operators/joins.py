@@ -21,8 +21,14 @@ def join_lookup(
     on: str | list[str],
     how: str = "inner",
     max_rows: int = MAX_BROADCAST_ROWS,
+    known_rows: int | None = None,
 ) -> DataFrame:
-    """Join `big` with a lookup side, broadcasting it only when it is proven small."""
-    if small.limit(max_rows + 1).count() <= max_rows:
+    """Join `big` with a lookup side, broadcasting it only when it is proven small.
+
+    `known_rows` is the lookup's exact row count when the caller already has it
+    (a lookup built from a driver-side list); otherwise it is counted.
+    """
+    rows = known_rows if known_rows is not None else small.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -113,7 +113,7 @@ def load_bronze(
     lookup = wh.spark.createDataFrame(
         [(r["arrival_id"], r["file_name"]) for r in accepted], f"arrival_id bigint, {SOURCE_FILE} string"
     )
-    rows = join_lookup(trips, lookup, "arrival_id").select(
+    rows = join_lookup(trips, lookup, "arrival_id", known_rows=len(accepted)).select(
         *RAW_COLUMNS, SOURCE_FILE, wh.clock.stamp().alias(INGESTED_AT)
     )
     files = [r["file_name"] for r in accepted]

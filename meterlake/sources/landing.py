@@ -17,26 +17,50 @@ from meterlake.schemas import RAW, STANDARD_FILE_COLUMNS
 
 TRIPS = T.StructType([T.StructField("arrival_id", T.LongType())] + list(RAW.fields))
 
+MANIFEST = T.StructType(
+    [
+        T.StructField("arrival_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("data_month", T.StringType()),
+        T.StructField("delivery", T.IntegerType()),
+        T.StructField("arrived_at", T.TimestampNTZType()),
+        T.StructField("byte_size", T.LongType()),
+        T.StructField("file_columns", T.ArrayType(T.StringType())),
+    ]
+)
+
+REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
+        T.StructField("task", T.StringType()),
+        T.StructField("month_arg", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("run_conf", T.StringType()),
+    ]
+)
+
 ACCEPTED = "accepted"
 REJECTED_SCHEMA = "rejected_schema"
 DUPLICATE_NAME = "duplicate_name"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """One input table, read with its declared schema (no inference pass)."""
+    return spark.read.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered trip rows, read with the declared schema (never inferred)."""
-    return spark.read.schema(TRIPS).parquet(f"{tables_dir.rstrip('/')}/taxi_trips.parquet")
+    return read_table(spark, tables_dir, "taxi_trips", TRIPS)
 
 
 def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_files")
+    return read_table(spark, tables_dir, "landing_files", MANIFEST)
 
 
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "load_requests")
+    return read_table(spark, tables_dir, "load_requests", REQUESTS)
 
 
 def _standard() -> Column:

@@ -69,3 +69,11 @@ def test_valid_month_is_strict(spark):
     df = spark.createDataFrame([(a,) for a in args], "m string")
     got = [r[0] for r in df.select(calendar.valid_month("m")).collect()]
     assert got == [True, False, False, False, False, False, False, False, False, False]
+
+
+def test_duration_ignores_the_session_time_zone_across_a_dst_gap(spark):
+    # The session runs in New York, where 02:00-03:00 on 2024-03-10 does not exist.
+    rows = [(dt.datetime(2024, 3, 10, 2, 45, 34), dt.datetime(2024, 3, 10, 3, 3, 31))]
+    df = spark.createDataFrame(rows, "pu timestamp_ntz, do timestamp_ntz")
+    assert df.select(calendar.duration_minutes("pu", "do")).first()[0] == 17.95
+    assert df.select(calendar.hour_of_day("pu")).first()[0] == 2
