@@ -183,3 +183,24 @@ def decoded_labels(valid: DataFrame) -> DataFrame:
             "trips",
         )
     )
+
+
+def trips_by_route(silver: DataFrame) -> DataFrame:
+    """Trips, revenue, mean fare and mean distance per (pickup zone, dropoff zone)
+    route. Routes out of the hot pickup zone are many distinct keys, so the
+    partial aggregation spreads them over reducers by the full route key."""
+    return silver.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        _trips(),
+        sum2("total_amount").alias("total_revenue"),
+        avg2("fare_amount").alias("avg_fare"),
+        avg2("trip_distance").alias("avg_trip_distance"),
+    )
+
+
+def daily_vendor_share(silver: DataFrame) -> DataFrame:
+    """Per pickup date and vendor label: trips and the vendor's share of that
+    day's trips. The window is partitioned by date, so each day is totalled on
+    its own and no task ever holds more than one day's few vendor rows."""
+    per_day = silver.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "vendor_name").agg(_trips())
+    day_total = F.sum("total_trips").over(Window.partitionBy("pickup_date"))
+    return per_day.withColumn("share_of_day_pct", share2(F.col("total_trips"), day_total))

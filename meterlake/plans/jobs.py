@@ -404,3 +404,13 @@ def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from meterlake.operators.fare_model import fare_estimate_model as fit_and_score
 
     return fit_and_score(TripLayers(spark, tables_dir).silver)
+
+
+def trips_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand and fares per (pickup zone, dropoff zone) route over all of silver."""
+    return aggregates.trips_by_route(TripLayers(spark, tables_dir).silver)
+
+
+def daily_vendor_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's share of every day's trips over all of silver."""
+    return aggregates.daily_vendor_share(TripLayers(spark, tables_dir).silver)
