@@ -24,6 +24,14 @@ def dec(col: Column | str, scale: int = SCALE) -> Column:
     return c.try_cast(f"decimal(18,{scale})")
 
 
+def cents(col: Column | str, scale: int = SCALE) -> Column:
+    """The value in whole hundredths (for `scale` 2) as a long; NULL for NULL, NaN
+    or infinities. Exact for values with at most `scale` decimals below 9e13,
+    and cheap per row: one multiply, one rint, one cast."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.rint(c * F.lit(float(10**scale))).try_cast("long")
+
+
 def _integral(col: Column) -> Column:
     return col.cast("decimal(38,0)")
 
@@ -47,16 +55,16 @@ def _to_double_cents(cents: Column, scale: int = SCALE) -> Column:
 
 
 def sum2(col: Column | str, scale: int = SCALE) -> Column:
-    """Aggregate: exact sum of the non-null values, as a double."""
-    return F.sum(dec(col, scale)).cast("double")
+    """Aggregate: exact sum of the non-null values, as a double. Sums whole
+    hundredths as longs (overflow raises under ANSI mode rather than wrapping)."""
+    return (F.sum(cents(col, scale)) / F.lit(float(10**scale))).cast("double")
 
 
 def avg2(col: Column | str, scale: int = SCALE) -> Column:
     """Aggregate: mean of the non-null values as exact decimals, rounded to
     `scale` places halves away from zero; NULL when there is no value."""
-    d = dec(col, scale)
-    cents = F.sum(d) * F.lit(10**scale)
-    return _to_double_cents(half_up_div(cents, F.count(d)), scale)
+    c = cents(col, scale)
+    return _to_double_cents(half_up_div(F.sum(c), F.count(c)), scale)
 
 
 def ratio2(num: Column, den: Column, scale: int = SCALE) -> Column:

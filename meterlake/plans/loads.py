@@ -16,6 +16,7 @@ of deliveries, per-file counts) ever reaches the driver.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -174,23 +175,32 @@ def load_silver_files(wh: Warehouse, files: list[str]) -> list[FileResult]:
 # ------------------------------------------------------------------ gold
 
 
-def refresh_gold(wh: Warehouse, month: str | None = None) -> list[tuple[str, int, int]]:
+def refresh_gold(wh: Warehouse, month: str | None = None, parallel: int = 4) -> list[tuple[str, int, int]]:
     """Recompute the four gold tables from all committed silver and overwrite them.
 
     Any month argument is ignored. Each table is its own pruned scan of silver
-    (three or four columns) and partial aggregation; its row count and trip total
-    are observed on the write itself. Returns (table_name, row_count, total_trips).
+    (three or four columns) and partial aggregation; the four jobs are submitted
+    together so the scheduler overlaps them. Row count and trip total are
+    observed on each write itself. Ledger rows follow once every table is
+    written. Returns (table_name, row_count, total_trips).
     """
     wh.create_namespace("gold")
     silver = wh.read_silver()
-    out = []
+    planned = []
     for name, build in aggregates.GOLD_BUILDERS.items():
         stats = Observation()
         table = with_created_at(build(silver), wh.clock.stamp()).observe(
             stats, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("total_trips"), F.lit(0)).alias("t")
         )
+        planned.append((name, table, stats))
+
+    def write(item) -> tuple[str, int, int]:
+        name, table, stats = item
         table.write.mode("overwrite").parquet(wh.path(f"gold.{name}"))
-        out.append((name, int(stats.get["n"]), int(stats.get["t"])))
+        return name, int(stats.get["n"]), int(stats.get["t"])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        out = list(pool.map(write, planned))
     wh.append_ledger_many([(f"gold.{name}", "overwrite", [(None, n)]) for name, n, _ in out])
     return out
 
