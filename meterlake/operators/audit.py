@@ -41,8 +41,10 @@ def duplicate_trip_rows(bronze: DataFrame) -> DataFrame:
 
     Two passes keep the shuffle small: first only (file, 64-bit row hash) pairs are
     counted, then the rows whose hash repeats are grouped on their full values, so
-    a hash collision can never merge different rows. The candidate set is joined
-    back with a checked broadcast when it is small, with a shuffle join otherwise.
+    a hash collision can never merge different rows. The candidate set comes out
+    of a shuffle, so AQE knows its exact size once that stage has run and turns
+    the semi join into a broadcast only when it is below the broadcast bound;
+    otherwise it stays a shuffle join.
     """
     hashed = bronze.withColumn("_row_hash", row_hash())
     candidates = (
@@ -51,7 +53,7 @@ def duplicate_trip_rows(bronze: DataFrame) -> DataFrame:
         .where(F.col("_n") >= 2)
         .select(SOURCE_FILE, "_row_hash")
     )
-    repeated = join_lookup(hashed, candidates, [SOURCE_FILE, "_row_hash"], "left_semi")
+    repeated = hashed.join(candidates, [SOURCE_FILE, "_row_hash"], "left_semi")
     return (
         repeated.groupBy(SOURCE_FILE, *RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))

@@ -190,8 +190,14 @@ def _loaded(
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, label: str):
-    wh = _loaded(spark, tables_dir, label)
-    return wh, loads.refresh_gold(wh)
+    """A fresh warehouse whose gold tables are refreshed from all of silver.
+
+    Silver is the lazy silver plan over the landing tables (the same rows the
+    loads would commit), so the refresh is one scan per gold table and no
+    bronze or silver files are written first.
+    """
+    wh = _warehouse(spark, label)
+    return wh, loads.refresh_gold(wh, silver=TripLayers(spark, tables_dir, wh.clock).silver)
 
 
 def bronze_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,8 +218,8 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After a refresh, each gold table's trip total against silver's row count."""
-    wh, results = _refreshed(spark, tables_dir, "reconcile")
-    silver_rows = wh.read_silver().count()
+    _, results = _refreshed(spark, tables_dir, "reconcile")
+    silver_rows = TripLayers(spark, tables_dir).silver.count()
     return spark.createDataFrame(
         [(name, total, silver_rows, total == silver_rows) for name, _, total in results],
         "table_name string, gold_trips bigint, silver_rows bigint, matches boolean",
@@ -235,7 +241,8 @@ def data_checks_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after loading every delivery and one gold refresh."""
-    wh, _ = _refreshed(spark, tables_dir, "ledger")
+    wh = _loaded(spark, tables_dir, "ledger")
+    loads.refresh_gold(wh)
     return wh.ledger()
 
 

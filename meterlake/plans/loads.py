@@ -175,17 +175,21 @@ def load_silver_files(wh: Warehouse, files: list[str]) -> list[FileResult]:
 # ------------------------------------------------------------------ gold
 
 
-def refresh_gold(wh: Warehouse, month: str | None = None, parallel: int = 4) -> list[tuple[str, int, int]]:
-    """Recompute the four gold tables from all committed silver and overwrite them.
-
-    Any month argument is ignored. Each table is its own pruned scan of silver
+def refresh_gold(
+    wh: Warehouse, month: str | None = None, parallel: int = 4, silver: DataFrame | None = None
+) -> list[tuple[str, int, int]]:
+    """Recompute the four gold tables from all of silver and overwrite them.
+
+    `silver` defaults to the warehouse's committed silver; any frame of silver
+    rows (such as the lazy silver plan over the landing tables) may be given
+    instead. Any month argument is ignored. Each table is its own pruned scan of silver
     (three or four columns) and partial aggregation; the four jobs are submitted
     together so the scheduler overlaps them. Row count and trip total are
     observed on each write itself. Ledger rows follow once every table is
     written. Returns (table_name, row_count, total_trips).
     """
     wh.create_namespace("gold")
-    silver = wh.read_silver()
+    silver = wh.read_silver() if silver is None else silver
     planned = []
     for name, build in aggregates.GOLD_BUILDERS.items():
         stats = Observation()
