@@ -1,8 +1,9 @@
 """Declarative data tests on report views.
 
-A test is a query returning its failures; it passes when there are none. Each
-test is one aggregation over its view (a global aggregate always yields one row,
-so passing tests report 0 failures) and the suite is their union.
+A test is a query returning its failures; it passes when there are none. A
+global aggregate always yields one row, so passing tests report 0 failures. The
+suite evaluates all not-null and accepted-values tests of a view in one
+aggregation and each unique test as one group-by, then unions the rows.
 """
 
 from __future__ import annotations
@@ -115,18 +116,46 @@ def check_accepted_values(views: Mapping[str, DataFrame], tests=ACCEPTED_VALUES_
     )
 
 
+def _view_tests(model: str, df: DataFrame) -> list[DataFrame]:
+    """All declared tests of one view as (model, column_name, test, failures) rows:
+    one aggregation for every not-null and accepted-values test of the view, plus
+    one group-by per unique test."""
+    entries = []
+    for m, c in NOT_NULL_TESTS:
+        if m == model:
+            entries.append((c, "not_null", F.count_if(F.col(c).isNull()).cast("long")))
+    for m, c, vals in ACCEPTED_VALUES_TESTS:
+        if m == model:
+            bad = F.col(c).isNotNull() & ~F.col(c).isin(list(vals))
+            entries.append((c, "accepted_values", F.count_distinct(F.when(bad, F.col(c))).cast("long")))
+    frames = []
+    if entries:
+        one_row = df.agg(*[expr.alias(f"_t{i}") for i, (_, _, expr) in enumerate(entries)])
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(model).alias("model"),
+                    F.lit(c).alias("column_name"),
+                    F.lit(test).alias("test"),
+                    F.col(f"_t{i}").alias("failures"),
+                )
+                for i, (c, test, _) in enumerate(entries)
+            ]
+        )
+        frames.append(one_row.select(F.inline(rows)))
+    for m, c in UNIQUE_TESTS:
+        if m == model:
+            frames.append(
+                unique_failures(df, c).select(
+                    F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.lit("unique").alias("test"), "failures"
+                )
+            )
+    return frames
+
+
 def check_suite(views: Mapping[str, DataFrame]) -> DataFrame:
     """Every declared test: (model, column_name, test, failures, passed)."""
-    nn = check_not_null(views).withColumn("test", F.lit("not_null"))
-    un = check_unique(views).withColumn("test", F.lit("unique"))
-    av = _union(
-        [
-            accepted_value_violations(views[m], c, vals)
-            .agg(F.count(F.lit(1)).alias("failures"))
-            .select(F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures")
-            for m, c, vals in ACCEPTED_VALUES_TESTS
-        ]
-    ).withColumn("test", F.lit("accepted_values"))
-    return _union([nn, un, av]).select(
+    frames = [f for model, df in views.items() for f in _view_tests(model, df)]
+    return _union(frames).select(
         "model", "column_name", "test", "failures", (F.col("failures") == 0).alias("passed")
     )
