@@ -152,3 +152,17 @@ def test_backfill_rerun_adds_nothing(wh, inputs):
     assert files == sorted(files)
     loads.backfill(wh, trips, landing, "2024-01", "2024-10", reports=False)
     assert wh.read_silver().count() == rows and wh.committed_files(SILVER_TABLE) == files
+
+
+def test_history_time_is_utc_text_in_any_session_zone(spark, inputs):
+    import datetime as dt
+
+    from meterlake.clock import FixedClock
+
+    trips, landing = inputs
+    wh = Warehouse(spark, fresh_root(spark, "utc"), FixedClock(dt.datetime(2025, 3, 3, 23, 30, 5)))
+    loads.load_bronze(wh, trips, landing, "2024-01")
+    row = history.load_history(wh.ledger(), BRONZE_TABLE).first()
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    # The clock was read once for the ingest stamp, then for the commit time.
+    assert row["committed_utc"] == "2025-03-03 23:30:06"
