@@ -83,26 +83,14 @@ def accepted_value_violations(df: DataFrame, column: str, values: Sequence[str])
     )
 
 
-def check_not_null(views: Mapping[str, DataFrame], tests=NOT_NULL_TESTS) -> DataFrame:
-    return _union(
-        [
-            not_null_failures(views[m], c).select(
-                F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures"
-            )
-            for m, c in tests
-        ]
-    )
+def check_not_null(views: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per declared not-null test: (model, column_name, failures)."""
+    return check_suite(views, tests=("not_null",)).select("model", "column_name", "failures")
 
 
-def check_unique(views: Mapping[str, DataFrame], tests=UNIQUE_TESTS) -> DataFrame:
-    return _union(
-        [
-            unique_failures(views[m], c).select(
-                F.lit(m).alias("model"), F.lit(c).alias("column_name"), "failures"
-            )
-            for m, c in tests
-        ]
-    )
+def check_unique(views: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per declared unique test: (model, column_name, failures)."""
+    return check_suite(views, tests=("unique",)).select("model", "column_name", "failures")
 
 
 def check_accepted_values(views: Mapping[str, DataFrame], tests=ACCEPTED_VALUES_TESTS) -> DataFrame:
@@ -116,16 +104,19 @@ def check_accepted_values(views: Mapping[str, DataFrame], tests=ACCEPTED_VALUES_
     )
 
 
-def _view_tests(model: str, df: DataFrame) -> list[DataFrame]:
-    """All declared tests of one view as (model, column_name, test, failures) rows:
+ALL_TESTS = ("not_null", "unique", "accepted_values")
+
+
+def _view_tests(model: str, df: DataFrame, tests=ALL_TESTS) -> list[DataFrame]:
+    """The declared tests of one view as (model, column_name, test, failures) rows:
     one aggregation for every not-null and accepted-values test of the view, plus
     one group-by per unique test."""
     entries = []
     for m, c in NOT_NULL_TESTS:
-        if m == model:
+        if m == model and "not_null" in tests:
             entries.append((c, "not_null", F.count_if(F.col(c).isNull()).cast("long")))
     for m, c, vals in ACCEPTED_VALUES_TESTS:
-        if m == model:
+        if m == model and "accepted_values" in tests:
             bad = F.col(c).isNotNull() & ~F.col(c).isin(list(vals))
             entries.append((c, "accepted_values", F.count_distinct(F.when(bad, F.col(c))).cast("long")))
     frames = []
@@ -144,7 +135,7 @@ def _view_tests(model: str, df: DataFrame) -> list[DataFrame]:
         )
         frames.append(one_row.select(F.inline(rows)))
     for m, c in UNIQUE_TESTS:
-        if m == model:
+        if m == model and "unique" in tests:
             frames.append(
                 unique_failures(df, c).select(
                     F.lit(model).alias("model"), F.lit(c).alias("column_name"), F.lit("unique").alias("test"), "failures"
@@ -153,9 +144,10 @@ def _view_tests(model: str, df: DataFrame) -> list[DataFrame]:
     return frames
 
 
-def check_suite(views: Mapping[str, DataFrame]) -> DataFrame:
-    """Every declared test: (model, column_name, test, failures, passed)."""
-    frames = [f for model, df in views.items() for f in _view_tests(model, df)]
+def check_suite(views: Mapping[str, DataFrame], tests=ALL_TESTS) -> DataFrame:
+    """Every declared test (or those of the given kinds):
+    (model, column_name, test, failures, passed)."""
+    frames = [f for model, df in views.items() for f in _view_tests(model, df, tests)]
     return _union(frames).select(
         "model", "column_name", "test", "failures", (F.col("failures") == 0).alias("passed")
     )

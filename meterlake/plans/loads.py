@@ -193,7 +193,8 @@ def refresh_gold(
     planned = []
     for name, build in aggregates.GOLD_BUILDERS.items():
         stats = Observation()
-        table = with_created_at(build(silver), wh.clock.stamp()).observe(
+        key = aggregates.GOLD_KEYS[name]
+        table = with_created_at(build(silver), wh.clock.stamp()).orderBy(key).observe(
             stats, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("total_trips"), F.lit(0)).alias("t")
         )
         planned.append((name, table, stats))

@@ -74,6 +74,20 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+class SchemaMismatch(ValueError):
+    pass
+
+
+def check_schema(df: DataFrame, expected, table_name: str) -> None:
+    """Refuse an append whose column names or types differ from the table's
+    declared schema (path-based Parquet appends would accept it silently)."""
+    got = [(f.name, f.dataType) for f in df.schema.fields]
+    want = [(f.name, f.dataType) for f in expected.fields]
+    if got != want:
+        diff = [f"{g} != {w}" for g, w in zip(got, want) if g != w] or [f"{len(got)} vs {len(want)} columns"]
+        raise SchemaMismatch(f"{table_name}: schema differs from the declared one: {'; '.join(diff[:5])}")
+
+
 class Warehouse:
     """Bronze, silver and gold tables plus the load ledger under one root folder."""
 
@@ -169,6 +183,15 @@ class Warehouse:
             return self.spark.createDataFrame([], "file_name string, arrival_id bigint")
         return self.spark.read.schema("file_name string, arrival_id bigint").parquet(self.deliveries_path)
 
+    def is_loaded(self, table_name: str, source_file: str) -> bool:
+        """Whether a file has a ledger row for the table (the skip check of loads)."""
+        return any(r["source_file"] == source_file for r in self.ledger_rows(table_name))
+
+    def has_rows(self, table_name: str, source_file: str) -> bool:
+        """Whether any committed or uncommitted row of the file is on disk; prunes
+        to the file's partition and stops at the first row."""
+        return not self._scan(table_name).where(F.col(SOURCE_FILE) == source_file).isEmpty()
+
     def committed_files(self, table_name: str, up_to: int | None = None) -> list[str]:
         """Source files with a ledger row for the table (load_id <= up_to), in load order."""
         return [
@@ -215,9 +238,10 @@ class Warehouse:
         A single-file write counts its rows with an `Observation` on the write
         itself; a multi-file write reads back the per-partition counts.
         """
-        _, _, columns = LAYERS[table_name]
-        observation = Observation()
+        _, schema, columns = LAYERS[table_name]
         out = rows.select(*columns)
+        check_schema(out, schema, table_name)
+        observation = Observation()
         if len(files) == 1:
             out = out.observe(observation, F.count(F.lit(1)).alias("rows"))
         (

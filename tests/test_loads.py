@@ -166,3 +166,25 @@ def test_history_time_is_utc_text_in_any_session_zone(spark, inputs):
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
     # The clock was read once for the ingest stamp, then for the commit time.
     assert row["committed_utc"] == "2025-03-03 23:30:06"
+
+
+def test_probes_and_schema_enforcement(wh, inputs, spark):
+    from meterlake.sources.warehouse import SchemaMismatch
+
+    trips, landing = inputs
+    assert not wh.is_loaded(BRONZE_TABLE, JAN) and not wh.has_rows(BRONZE_TABLE, JAN)
+    loads.load_bronze(wh, trips, landing, "2024-01")
+    assert wh.is_loaded(BRONZE_TABLE, JAN) and wh.has_rows(BRONZE_TABLE, JAN)
+    assert not wh.has_rows(BRONZE_TABLE, FEB)
+    bad = wh.read_bronze().withColumn("passenger_count", F.col("passenger_count").cast("double"))
+    with pytest.raises(SchemaMismatch):
+        wh.write_partitions(BRONZE_TABLE, bad, [JAN])
+    assert len(wh.ledger_rows(BRONZE_TABLE)) == 1
+
+
+def test_gold_tables_are_sorted_by_key(wh, inputs):
+    trips, landing = inputs
+    loads.load_all(wh, trips, landing, per_month_silver=False)
+    loads.refresh_gold(wh)
+    hours = [r[0] for r in wh.read_gold("trips_by_hour").select("pickup_hour").collect()]
+    assert hours == sorted(hours) == list(range(24))
