@@ -91,6 +91,26 @@ LEDGER = struct(
     "committed_at timestamp, added_rows bigint, total_rows bigint"
 )
 
+# Gold tables: one row per key, each with its creation stamp.
+GOLD = {
+    "trips_by_hour": struct(
+        "pickup_hour bigint, total_trips bigint, avg_fare double, avg_trip_distance double, "
+        "_created_at timestamp_ntz"
+    ),
+    "trips_by_payment": struct(
+        "payment_type string, total_trips bigint, total_revenue double, avg_tip double, "
+        "_created_at timestamp_ntz"
+    ),
+    "vendor_summary": struct(
+        "vendor_name string, total_trips bigint, avg_fare double, avg_distance double, "
+        "avg_duration_minutes double, _created_at timestamp_ntz"
+    ),
+    "daily_summary": struct(
+        "pickup_date date, total_trips bigint, total_revenue double, avg_fare double, "
+        "avg_trip_distance double, _created_at timestamp_ntz"
+    ),
+}
+
 # Table names as they appear in the load ledger.
 BRONZE_TABLE = "bronze.yellow_taxi_raw"
 SILVER_TABLE = "silver.yellow_taxi_cleaned"

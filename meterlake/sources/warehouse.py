@@ -29,6 +29,7 @@ from meterlake.schemas import (
     BRONZE,
     BRONZE_COLUMNS,
     BRONZE_TABLE,
+    GOLD,
     LEDGER,
     SILVER,
     SILVER_COLUMNS,
@@ -229,7 +230,7 @@ class Warehouse:
         return self._scan(table_name)
 
     def read_gold(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"gold.{name}"))
+        return self.spark.read.schema(GOLD[name]).parquet(self.path(f"gold.{name}"))
 
     def write_partitions(self, table_name: str, rows: DataFrame, files: list[str]) -> dict[str, int]:
         """Dynamic partition overwrite of the given source files, leaving every other
