@@ -26,7 +26,7 @@ def out_of_month_trips(bronze: DataFrame) -> DataFrame:
 
 def _hashable(name: str) -> Column:
     # 0.0 and -0.0 compare equal, so fold the sign of zero before hashing.
-    if isinstance(RAW[name].dataType, T.DoubleType):
+    if name in RAW.fieldNames() and isinstance(RAW[name].dataType, T.DoubleType):
         return F.col(name) + F.lit(0.0)
     return F.col(name)
 
@@ -39,21 +39,22 @@ def duplicate_trip_rows(bronze: DataFrame) -> DataFrame:
     """Exact repeated rows within a file (all 19 raw columns equal, NULL equal to
     NULL and NaN to NaN), one row per distinct repeated row with its copy count.
 
-    Two passes keep the shuffle small: first only (file, 64-bit row hash) pairs are
-    counted, then the rows whose hash repeats are grouped on their full values, so
-    a hash collision can never merge different rows. The candidate set comes out
+    Two passes keep the shuffle small: first only a 64-bit hash of (file, row) is
+    counted, eight bytes per distinct row, then the rows whose hash repeats are
+    grouped on their full values, so a hash collision can never merge different
+    rows. The candidate set comes out
     of a shuffle, so AQE knows its exact size once that stage has run and turns
     the semi join into a broadcast only when it is below the broadcast bound;
     otherwise it stays a shuffle join.
     """
-    hashed = bronze.withColumn("_row_hash", row_hash())
+    hashed = bronze.withColumn("_row_hash", row_hash((SOURCE_FILE, *RAW_COLUMNS)))
     candidates = (
-        hashed.groupBy(SOURCE_FILE, "_row_hash")
+        hashed.groupBy("_row_hash")
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= 2)
-        .select(SOURCE_FILE, "_row_hash")
+        .select("_row_hash")
     )
-    repeated = hashed.join(candidates, [SOURCE_FILE, "_row_hash"], "left_semi")
+    repeated = hashed.join(candidates, "_row_hash", "left_semi")
     return (
         repeated.groupBy(SOURCE_FILE, *RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))

@@ -188,3 +188,27 @@ def test_gold_tables_are_sorted_by_key(wh, inputs):
     loads.refresh_gold(wh)
     hours = [r[0] for r in wh.read_gold("trips_by_hour").select("pickup_hour").collect()]
     assert hours == sorted(hours) == list(range(24))
+
+
+def test_month_with_no_valid_rows_is_recorded_with_zero_rows(spark):
+    import datetime as dt
+
+    from meterlake.schemas import STANDARD_FILE_COLUMNS
+    from meterlake.sources.landing import MANIFEST, TRIPS
+
+    # A made-up delivery whose every trip has a zero fare.
+    manifest = spark.createDataFrame(
+        [(1, "yellow_tripdata_2024-05.parquet", "2024-05", 1, dt.datetime(2024, 7, 1), 10, list(STANDARD_FILE_COLUMNS))],
+        MANIFEST,
+    )
+    trip = (1, 1, dt.datetime(2024, 5, 2, 8), dt.datetime(2024, 5, 2, 8, 10), 1, 2.0, 1, "N", 1, 2, 1,
+            0.0, 0.0, 0.5, 0.0, 0.0, 1.0, 1.5, 0.0, 0.0)
+    trips = spark.createDataFrame([trip, trip], TRIPS)
+    wh = Warehouse(spark, fresh_root(spark, "empty-silver"))
+    assert [r.status for r in loads.load_bronze(wh, trips, manifest, "2024-05")] == [loads.LOADED]
+    result = loads.load_silver(wh, "2024-05")
+    assert [(r.status, r.rows_in, r.rows_out) for r in result] == [(loads.LOADED, 2, 0)]
+    ledger = wh.ledger_rows(SILVER_TABLE)
+    assert [(r["source_file"], r["added_rows"]) for r in ledger] == [("yellow_tripdata_2024-05.parquet", 0)]
+    assert wh.read_silver().count() == 0
+    assert [r.status for r in loads.load_silver(wh, "2024-05")] == [loads.SKIPPED]
