@@ -392,7 +392,8 @@ def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     for chunk in (bronze_files[:half], bronze_files[half:]):
         for f in chunk:
             loads.load_silver_files(wh, [f])
-        daily_gold_from_silver_commits(wh, state)
+        # Each run folds every commit made since the previous run into one batch.
+        daily_gold_from_silver_commits(wh, state, max_files_per_trigger=None)
     return state.summary()
 
 
