@@ -363,8 +363,8 @@ def scheduled_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver kept current by a stream over bronze commits, with a stop and restart
-    midway: deliveries are loaded to bronze in two runs, the stream catches up
-    after each from its checkpoint."""
+    midway: deliveries are loaded to bronze in two runs (in arrival order), and
+    the stream catches up after each from its checkpoint."""
     from meterlake.streaming.silver_stream import silver_from_bronze_commits
 
     wh = _warehouse(spark, "silver-stream")
@@ -372,8 +372,8 @@ def streaming_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing = landing_src.read_landing(spark, tables_dir)
     first, second = _split_by_arrival(landing)
     for part in (first, second):
-        for row in part:
-            loads.load_bronze(wh, trips, landing.where(F.col("arrival_id") == row["arrival_id"]))
+        ids = [row["arrival_id"] for row in part]
+        loads.load_bronze(wh, trips, landing.where(F.col("arrival_id").isin(ids)))
         silver_from_bronze_commits(wh)
     return wh.read_silver()
 
