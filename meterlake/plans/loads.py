@@ -201,7 +201,9 @@ def refresh_gold(
 
     def write(item) -> tuple[str, int, int]:
         name, table, stats = item
-        table.write.mode("overwrite").parquet(wh.path(f"gold.{name}"))
+        previous = wh.ledger_rows(f"gold.{name}")
+        version = (previous[-1]["load_id"] if previous else 0) + 1
+        table.write.mode("overwrite").parquet(wh.gold_version_path(name, version))
         return name, int(stats.get["n"]), int(stats.get["t"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -4,7 +4,7 @@ Tables are Parquet directories under one root:
 
     <root>/bronze/yellow_taxi_raw/_source_file=<file>/part-*.parquet
     <root>/silver/yellow_taxi_cleaned/_source_file=<file>/part-*.parquet
-    <root>/gold/<table>/part-*.parquet
+    <root>/gold/<table>/load_id=<n>/part-*.parquet   (one folder per refresh)
     <root>/_ledger/part-*.parquet
 
 Bronze and silver are partitioned by source file, so a month's load is a
@@ -229,8 +229,21 @@ class Warehouse:
         """Everything on disk for a layer, committed or not (for audits only)."""
         return self._scan(table_name)
 
-    def read_gold(self, name: str) -> DataFrame:
-        return self.spark.read.schema(GOLD[name]).parquet(self.path(f"gold.{name}"))
+    def gold_version_path(self, name: str, load_id: int) -> str:
+        """Folder of one published version of a gold table."""
+        return f"{self.path(f'gold.{name}')}/load_id={load_id}"
+
+    def read_gold(self, name: str, as_of: int | None = None) -> DataFrame:
+        """The current version of a gold table (or the one at a ledger load id).
+
+        A refresh writes a new version folder and then its ledger row, so the
+        switch to new contents is the ledger append: readers never see a
+        half-written table, and nothing is deleted.
+        """
+        versions = [r["load_id"] for r in self.ledger_rows(f"gold.{name}") if as_of is None or r["load_id"] <= as_of]
+        if not versions:
+            return self.spark.createDataFrame([], GOLD[name])
+        return self.spark.read.schema(GOLD[name]).parquet(self.gold_version_path(name, versions[-1]))
 
     def write_partitions(self, table_name: str, rows: DataFrame, files: list[str]) -> dict[str, int]:
         """Dynamic partition overwrite of the given source files, leaving every other

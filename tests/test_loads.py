@@ -125,6 +125,8 @@ def test_gold_refresh_twice_gives_same_rows(wh, inputs):
     assert first == second and rows1 == rows2
     silver_rows = wh.read_silver().count()
     assert all(total == silver_rows for _, _, total in second)
+    old = sorted(tuple(r)[:-1] for r in wh.read_gold("daily_summary", as_of=1).collect())
+    assert old == rows2["daily_summary"]
     gold_ledger = wh.ledger().where(F.col("table_name") == "gold.daily_summary").orderBy("load_id").collect()
     assert [r["load_id"] for r in gold_ledger] == [1, 2]
     assert all(r["operation"] == "overwrite" and r["total_rows"] == r["added_rows"] for r in gold_ledger)

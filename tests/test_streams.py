@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import functions as F
 
 from meterlake.operators import aggregates
 from meterlake.plans import loads
