@@ -39,15 +39,20 @@ def ingest_landed(
 ) -> StreamingQuery:
     """Load every outstanding landed delivery once; a rerun with nothing new does nothing."""
     spark = wh.spark
-    landed = spark.read.schema(TRIPS).parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Deliveries named by this batch: one row per delivery.
         ids = [r["arrival_id"] for r in batch.select("arrival_id").distinct().collect()]
         if not ids:
             return
+        # Read those deliveries whole, listing only their folders (fresh each batch).
+        landed = (
+            spark.read.schema(TRIPS)
+            .option("basePath", landing_dir)
+            .parquet(*[f"{landing_dir.rstrip('/')}/arrival_id={i}" for i in ids])
+        )
         deliveries = manifest.where(F.col("arrival_id").isin(ids))
-        load_bronze(wh, landed.where(F.col("arrival_id").isin(ids)), deliveries)
+        load_bronze(wh, landed, deliveries)
         if silver:
             load_silver(wh)
 
