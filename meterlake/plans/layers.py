@@ -27,12 +27,14 @@ def bronze_rows(trips: DataFrame, landing: DataFrame, ingested_at: Column) -> Da
     """Rows of every accepted delivery, unchanged, stamped with lineage.
 
     The accepted deliveries are a per-file lookup (one row per delivery), joined
-    with a checked broadcast so the trip rows are never shuffled.
+    with a checked broadcast so the trip rows are never shuffled. They are a
+    subset of the manifest, so the manifest's row count (answered from Parquet
+    footers) bounds the broadcast without running the decision plan twice.
     """
     accepted = landing_src.accepted_deliveries(landing).select(
         "arrival_id", F.col("file_name").alias(SOURCE_FILE)
     )
-    return join_lookup(trips, accepted, "arrival_id").select(
+    return join_lookup(trips, accepted, "arrival_id", known_rows=landing.count()).select(
         *RAW_COLUMNS, SOURCE_FILE, ingested_at.alias(INGESTED_AT)
     )
 
