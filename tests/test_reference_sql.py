@@ -19,6 +19,7 @@ FAST = [
         "incremental_gold_refresh",
         "silver_month_load",
         "month_range_backfill",
+        "scheduled_load_requests",
     }
 ]
 
