@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.tables import bounded_sample, map_rows
+from meterlake.llm.tables import labelled_texts, map_rows
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -222,5 +222,4 @@ def keep_good(docs: DataFrame, model: LineModel, min_content_share: float = MIN_
 
 def line_model(docs: DataFrame, labels: DataFrame, per_label: int = TRAINING_DOCUMENTS) -> LineModel:
     """Fit the line model on up to about `per_label` documents of either quality."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    return fit_line_model(bounded_sample(labelled, "doc_id", "quality", per_label))
+    return fit_line_model(labelled_texts(docs, labels, "quality", per_label))

@@ -62,19 +62,24 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
-def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int, max_bytes: int = 200_000) -> list:
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, per_label: int, max_bytes: int = 200_000
+) -> list[tuple]:
     """About `per_label` (text, label) rows of each label, for fitting a small model.
 
-    The choice follows a hash of `key`, so reruns agree. Texts beyond `max_bytes` are
-    not used for fitting. Only one count per label and the sample reach the driver.
+    Both tables have a doc_id, whose hash decides, so reruns agree. Documents are chosen
+    from the labels alone; only this bounded choice is broadcast to find its texts. Texts
+    beyond `max_bytes` are not used for fitting.
     """
-    usable = rows.filter(F.col(label).isNotNull() & (F.octet_length("text") <= max_bytes))
-    counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
+    labels = labels.select("doc_id", label).filter(F.col(label).isNotNull())
+    counts = {r[0]: r[1] for r in labels.groupBy(label).count().collect()}
     if not counts:
         return []
     share = F.create_map(
         *[F.lit(x) for name, n in sorted(counts.items()) for x in (name, min(1.0, per_label / n))]
     )
-    chance = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    picked = usable.filter(chance < share[F.col(label)]).select(key, "text", label)
-    return [(r[1], r[2]) for r in sorted(picked.collect(), key=lambda r: (str(r[0]), r[1]))]
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    chosen = labels.filter(chance < share[F.col(label)])
+    texts = docs.select("doc_id", "text").filter(F.octet_length("text") <= max_bytes)
+    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", label).collect()
+    return [(r[1], r[2]) for r in sorted(found)]
