@@ -210,7 +210,13 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     if their group has no other key, again one of them.
     """
     groups = near_duplicates(docs, key, **options)
-    first = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias("kept")).distinct()
-    packed = docs.select(F.col(key).alias("id"), F.struct("*").alias("doc"))
-    kept = packed.join(first, F.col("id").eqNullSafe(F.col("kept")), "left_semi")
-    return kept.dropDuplicates(["id"]).select("doc.*")
+    first = groups.filter(F.col(key).eqNullSafe(F.col("component_id")))
+    # One plain join key, so that the documents are shuffled once for both steps.
+    packed = docs.select(_plain_key(docs, key), F.struct("*").alias("doc"))
+    kept = packed.join(first.select(_plain_key(docs, key)), "plain", "left_semi")
+    return kept.dropDuplicates(["plain"]).select("doc.*")
+
+
+def _plain_key(docs: DataFrame, key: str) -> Column:
+    """A key as text that is never null."""
+    return F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("null")).alias("plain")
