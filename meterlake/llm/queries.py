@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import line_labels, mixing, packing, private_data, simhash
+from meterlake.llm import line_labels, mixing, packing, private_data, simhash, suffix_index
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -70,3 +70,11 @@ def place_pieces(docs: DataFrame) -> DataFrame:
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     )
     return packing.pack(packing.stored(slim, "pieces"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats passages of documents with smaller ids."""
+    cleaned = suffix_index.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return cleaned.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
