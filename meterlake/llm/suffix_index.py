@@ -26,8 +26,8 @@ from meterlake.llm.tables import utf8
 
 SPAN = 50
 HEAD = 16
-# Text in one batch and sampled suffixes in one shard; both fit a task's memory many times.
-BATCH_BYTES = 16 << 20
+# Text in one batch and sampled suffixes in one shard. A task takes up to some 30 times as much memory.
+BATCH_BYTES = 4 << 20
 SHARD_ANCHORS = 4 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
