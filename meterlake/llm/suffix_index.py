@@ -74,7 +74,8 @@ def anchors(data: np.ndarray, span: int = SPAN, head: int = HEAD) -> tuple[np.nd
     edge = np.zeros(choices - 1, np.uint64)
     chosen = _running(np.maximum, np.concatenate([edge, smallest, edge]), choices) == heads
     positions = np.flatnonzero(chosen)
-    return positions, heads[positions]
+    # Chosen hashes are small; another factor spreads them evenly over all numbers again.
+    return positions, heads[positions] * _BASE
 
 
 class ArrayFamily:
