@@ -203,7 +203,8 @@ def _send_contexts(span: int, head: int, shards: int):
                 texts = [text for (_, text), _ in found[cut]]
                 owners = np.array([batch.ids[i] for _, i in found[cut]], np.int64)
                 lengths = np.array([len(t) for t in texts], np.int64)
-                rows.append((shard, number, b"".join(texts), lengths.tobytes(), owners.tobytes()))
+                packed = pa.compress(b"".join(texts), "zstd", asbytes=True)
+                rows.append((shard, number, packed, lengths.tobytes(), owners.tobytes()))
         shard, number, texts, lengths, owners = zip(*rows) if rows else ((),) * 5
         return pa.table(dict(
             shard=pa.array(shard, pa.int64()),
@@ -230,7 +231,9 @@ def _compare_windows(span: int):
         columns = [table.column(name).to_pylist() for name in ("texts", "lengths", "owners")]
         lengths = [np.frombuffer(b, np.int64) for b in columns[1]]
         hashes = [
-            window_hashes(np.frombuffer(text, np.uint8), span)[_window_starts(sizes, span)]
+            window_hashes(np.frombuffer(pa.decompress(text, int(sizes.sum()), "zstd"), np.uint8), span)[
+                _window_starts(sizes, span)
+            ]
             for text, sizes in zip(columns[0], lengths)
         ]
         owners = [
