@@ -8,10 +8,21 @@ archives to digests that are easy to compare between runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.llm import line_labels, mixing, packing, private_data, simhash, suffix_index
+from meterlake.llm import (
+    language_codes,
+    line_labels,
+    mixing,
+    packing,
+    private_data,
+    simhash,
+    subword_classifier,
+    suffix_index,
+    warc,
+)
+from meterlake.sources.warehouse import fresh_root
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -78,3 +89,35 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def _held_out() -> Column:
+    """Every fourth document by a checksum of its id, which no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").filter(~_held_out())
+    scored = subword_classifier.score_documents(docs, subword_classifier.fit_quality_model(docs, labels))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from those whose language is known."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_codes.language_model(docs.filter(~_held_out()))
+    found = language_codes.identify_languages(docs, model)
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files, read these back and describe every record."""
+    folder = fresh_root(spark, "warc")
+    manifest = warc.write_archive(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archive(manifest, folder).select(
+        "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
+    )
