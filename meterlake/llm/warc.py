@@ -192,7 +192,7 @@ def read_archive(manifest: DataFrame, folder: str) -> DataFrame:
                             rows, held = [], 0
                     yield _page_batch(rows)
 
-    spread = manifest.select("file").repartition(F.col("file"))
+    spread = manifest.select("file").repartition(max(1, manifest.count()))  # a task for each file
     return spread.mapInArrow(run, f"{PAGE}, payload_bytes long")
 
 
