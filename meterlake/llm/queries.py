@@ -16,6 +16,7 @@ from meterlake.llm import (
     line_labels,
     mixing,
     packing,
+    pivot_index,
     private_data,
     simhash,
     subword_classifier,
@@ -121,3 +122,9 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archive(manifest, folder).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to"
     )
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate vectors: links and group of each, and whether it stands for its group."""
+    found = pivot_index.near_vectors(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
