@@ -151,15 +151,19 @@ def approx_fare_quantiles_by_hour(silver: DataFrame, accuracy: int = 10_000) ->
     )
 
 
-def approx_distinct_zones_by_day(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct pickup and dropoff zones per pickup date (HyperLogLog++),
-    never above the trip count."""
+def approx_distinct_zones_by_day(silver: DataFrame, lg_k: int = 12) -> DataFrame:
+    """Estimated distinct pickup and dropoff zones per pickup date, never above the
+    trip count. The sketches hold 2 ** `lg_k` registers and count small sets exactly."""
+
+    def zones(column: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(lg_k))), F.lit(0))
+
     return (
         silver.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
         .agg(
             _trips(),
-            F.approx_count_distinct("pickup_location_id", rsd).alias("_pu"),
-            F.approx_count_distinct("dropoff_location_id", rsd).alias("_do"),
+            zones("pickup_location_id").alias("_pu"),
+            zones("dropoff_location_id").alias("_do"),
         )
         .select(
             "pickup_date",
@@ -170,6 +174,38 @@ def approx_distinct_zones_by_day(silver: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
+def fare_outliers(silver: DataFrame) -> DataFrame:
+    """Trips whose fare per mile lies outside the 1st to 99th percentile of their pickup hour.
+
+    Ranks come from running counts over the distinct values of each hour, in cents, so no
+    task sorts an hour's trips.
+    """
+    fare, distance = (F.round(F.col(c) * 100).cast("long") for c in ("fare_amount", "trip_distance"))
+    # Both have two decimals: halves are rounded up in whole numbers.
+    cents = F.call_function("div", 200 * fare + distance, 2 * distance)
+    trips = silver.withColumn("cents", cents)
+    values = trips.groupBy("pickup_hour", "cents").agg(F.count("*").alias("n"))
+    hour = Window.partitionBy("pickup_hour")
+    ranked = values.withColumn("rank", F.sum("n").over(hour.orderBy("cents"))).withColumn("all", F.sum("n").over(hour))
+    bands = ranked.groupBy("pickup_hour").agg(
+        F.min(F.when(F.col("rank") * 100 >= F.col("all"), F.col("cents"))).alias("low"),
+        F.min(F.when(F.col("rank") * 100 >= F.col("all") * 99, F.col("cents"))).alias("high"),
+    )
+    outside = trips.join(F.broadcast(bands), "pickup_hour").where("cents < low or cents > high")  # 24 bands
+    return outside.select(
+        "_source_file",
+        "pickup_datetime",
+        "pickup_hour",
+        "pickup_location_id",
+        "dropoff_location_id",
+        "trip_distance",
+        "fare_amount",
+        (F.col("cents") / 100).alias("fare_per_mile"),
+        (F.col("low") / 100).alias("band_low"),
+        (F.col("high") / 100).alias("band_high"),
+    )
+
+
 def decoded_labels(valid: DataFrame) -> DataFrame:
     """Valid trips per raw (vendor, payment) code pair with the labels they decode to."""
     return (

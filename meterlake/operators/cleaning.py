@@ -108,15 +108,16 @@ def _missing(c: str) -> Column:
 
 def cleaning_rule_profile(bronze: DataFrame) -> DataFrame:
     """Per file: how many rows fail each rule (a row may count under several),
-    how many survive, and two signals among the survivors."""
+    how many survive, and two signals among the survivors. Spark ranks NaN above all
+    numbers; here it is only missing."""
     kept = keep_mask()
     fare, dist = F.col("fare_amount"), F.col("trip_distance")
     return bronze.groupBy(SOURCE_FILE).agg(
         F.count_if(fare <= 0).alias("fare_at_most_0"),
-        F.count_if(fare > FARE_MAX).alias("fare_over_500"),
+        F.count_if((fare > FARE_MAX) & ~F.isnan(fare)).alias("fare_over_500"),
         F.count_if(_missing("fare_amount")).alias("fare_missing"),
         F.count_if(dist <= 0).alias("distance_at_most_0"),
-        F.count_if(dist > DISTANCE_MAX).alias("distance_over_100"),
+        F.count_if((dist > DISTANCE_MAX) & ~F.isnan(dist)).alias("distance_over_100"),
         F.count_if(_missing("trip_distance")).alias("distance_missing"),
         F.count_if(~passengers_ok()).alias("passengers_0_or_null"),
         F.count_if(~own_month_ok()).alias("outside_month"),
