@@ -39,24 +39,11 @@ def duplicate_trip_rows(bronze: DataFrame) -> DataFrame:
     """Exact repeated rows within a file (all 19 raw columns equal, NULL equal to
     NULL and NaN to NaN), one row per distinct repeated row with its copy count.
 
-    Two passes keep the shuffle small: first only a 64-bit hash of (file, row) is
-    counted, eight bytes per distinct row, then the rows whose hash repeats are
-    grouped on their full values, so a hash collision can never merge different
-    rows. The candidate set comes out
-    of a shuffle, so AQE knows its exact size once that stage has run and turns
-    the semi join into a broadcast only when it is below the broadcast bound;
-    otherwise it stays a shuffle join.
+    Rows are grouped once, on the file and the full row; map-side counts keep a row
+    that is repeated often from piling up in one task.
     """
-    hashed = bronze.withColumn("_row_hash", row_hash((SOURCE_FILE, *RAW_COLUMNS)))
-    candidates = (
-        hashed.groupBy("_row_hash")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= 2)
-        .select("_row_hash")
-    )
-    repeated = hashed.join(candidates, "_row_hash", "left_semi")
     return (
-        repeated.groupBy(SOURCE_FILE, *RAW_COLUMNS)
+        bronze.groupBy(SOURCE_FILE, *RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from meterlake.functions.calendar import month_of_file
 from meterlake.schemas import SOURCE_FILE
 
+# Longer durations, mostly meters left running, count as this many minutes.
 MAX_MINUTES = 240.0
+CATEGORIES = ["hour", "weekday", "pickup_zone", "dropoff_zone"]
 
 
 def _prepared(silver: DataFrame) -> DataFrame:
@@ -31,6 +33,8 @@ def _prepared(silver: DataFrame) -> DataFrame:
         minutes.alias("minutes"),
         F.coalesce(F.col("pickup_hour"), F.lit(0)).cast("double").alias("hour"),
         F.coalesce(F.col("pickup_day_of_week"), F.lit(0)).cast("double").alias("weekday"),
+        F.coalesce(F.col("pickup_location_id"), F.lit(0)).cast("double").alias("pickup_zone"),
+        F.coalesce(F.col("dropoff_location_id"), F.lit(0)).cast("double").alias("dropoff_zone"),
     )
 
 
@@ -42,21 +46,23 @@ def fare_estimate_model(silver: DataFrame, test_month: str = "2024-10") -> DataF
     test = data.where(F.col("_month") == test_month)
     pipeline = Pipeline(
         stages=[
-            OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["distance", "minutes", "hour_vec", "weekday_vec"], outputCol="features"),
-            LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=0.0),
+            OneHotEncoder(inputCols=CATEGORIES, outputCols=[f"{c}_vec" for c in CATEGORIES], handleInvalid="keep"),
+            VectorAssembler(
+                inputCols=["distance", "minutes", *[f"{c}_vec" for c in CATEGORIES]], outputCol="features"
+            ),
+            # A little shrinkage keeps zones that rarely occur from taking wild values.
+            LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=1e-3),
         ]
     )
     model = pipeline.fit(train)
     # The baseline is one number: the median training fare from a quantile sketch.
-    median_fare = train.agg(F.percentile_approx("label", 0.5, 10_000).alias("m")).first()["m"]
+    median_fare, train_rows = train.agg(F.percentile_approx("label", 0.5, 10_000), F.count("*")).first()
     predictions = model.transform(test)
     errors = predictions.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
         F.avg(F.abs(F.lit(median_fare) - F.col("label"))).alias("baseline_mae"),
     )
-    train_rows = train.count()
     return errors.select(
         F.lit(train_rows).cast("long").alias("train_rows"),
         F.col("test_rows").cast("long"),

@@ -71,43 +71,21 @@ class DailyGoldState:
             return self.wh.spark.createDataFrame([], STATE_SCHEMA)
         return self.wh.spark.read.schema(STATE_SCHEMA).parquet(self.path)
 
-    def read_dates(self, dates: list) -> DataFrame:
-        """State rows of the given dates only, listing just their partition
-        folders instead of the whole state table."""
-        folders = [f"{self.path}/pickup_date={d.isoformat()}" for d in dates]
-        present = [f for f in folders if path_exists(self.wh.spark, f)]
-        if not present:
-            return self.wh.spark.createDataFrame([], STATE_SCHEMA)
-        return (
-            self.wh.spark.read.schema(STATE_SCHEMA)
-            .option("basePath", self.path)
-            .parquet(*present)
-            .select(*[f.split()[0] for f in STATE_SCHEMA.split(", ")])
-        )
-
     def apply_files(self, files: list[str]) -> None:
-        """Fold the silver rows of committed files into the state, rewriting only
-        the dates those rows touch."""
-        if not files:
-            return
-        fresh = daily_partials(self.wh.read_silver().where(F.col(SOURCE_FILE).isin(files))).cache()
-        try:
-            # Touched dates: one row per date of the batch's files (bounded by the
-            # calendar span of those files).
-            touched = [r["pickup_date"] for r in fresh.select("pickup_date").distinct().collect()]
-            if not touched:
-                return
-            kept = self.read_dates(touched).where(~F.col(SOURCE_FILE).isin(files))
-            # One file per touched date: cluster the merged partials by date.
-            merged = kept.unionByName(fresh.select(*kept.columns)).repartition("pickup_date")
+        """Store the daily sums of committed files, each in a folder of its own.
+
+        A stop leaves other files' sums untouched, and a replay replaces exactly what
+        the stopped batch wrote.
+        """
+        if files:
+            sums = daily_partials(self.wh.read_silver().where(F.col(SOURCE_FILE).isin(files)))
             (
-                merged.write.mode("overwrite")
+                sums.repartition(SOURCE_FILE)
+                .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("pickup_date")
+                .partitionBy(SOURCE_FILE)
                 .parquet(self.path)
             )
-        finally:
-            fresh.unpersist()
 
     def summary(self) -> DataFrame:
         return summary_from_partials(self.read()).select(
