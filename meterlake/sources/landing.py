@@ -123,3 +123,8 @@ def accepted_deliveries(landing: DataFrame, loaded_names: DataFrame | None = Non
         .where(F.col("decision") == ACCEPTED)
         .select("arrival_id", "file_name", "arrived_at")
     )
+
+
+def land_deliveries(trips: DataFrame, landing_dir: str) -> None:
+    """Write delivered rows as landed files, one `arrival_id=<id>` folder per delivery."""
+    trips.write.partitionBy("arrival_id").parquet(landing_dir)

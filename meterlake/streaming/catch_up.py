@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.plans.loads import load_bronze, load_silver
-from meterlake.sources.landing import TRIPS
+from meterlake.sources.landing import TRIPS, accepted_deliveries
 from meterlake.sources.warehouse import Warehouse
 from meterlake.streaming.commits import run_available
 
@@ -39,10 +39,13 @@ def ingest_landed(
 ) -> StreamingQuery:
     """Load every outstanding landed delivery once; a rerun with nothing new does nothing."""
     spark = wh.spark
+    # Which delivery of a name loads follows from the manifest alone, not from the order
+    # in which the stream happens to find the files.
+    accepted = {r["arrival_id"] for r in accepted_deliveries(manifest).select("arrival_id").collect()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Deliveries named by this batch: one row per delivery.
-        ids = [r["arrival_id"] for r in batch.select("arrival_id").distinct().collect()]
+        ids = [r["arrival_id"] for r in batch.select("arrival_id").distinct().collect() if r["arrival_id"] in accepted]
         if not ids:
             return
         # Read those deliveries whole, listing only their folders (fresh each batch).
