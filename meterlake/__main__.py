@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if "passed" in result.columns and not result.where("not passed").isEmpty():
+        sys.exit("data tests failed; all tables were kept")
 
 
 if __name__ == "__main__":

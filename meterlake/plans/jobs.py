@@ -2,6 +2,8 @@
 tables (`taxi_trips`, `landing_files`, `load_requests` as Parquet) and returns a
 DataFrame.
 
+The history jobs read an existing warehouse instead when its `root` is given.
+
 Read-only reports run as one lazy plan over `TripLayers`. Jobs that load, refresh,
 publish or stream write into a fresh run folder under the session's shared
 checkpoint folder (`spark.checkpoint.dir`) and return what they read back.
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.calendar import file_name_for_month
 from meterlake.operators import aggregates, audit, cleaning, history, quality
 from meterlake.operators.conform import time_features
 from meterlake.operators.requests import month_argument_check as _month_argument_check
@@ -35,8 +38,20 @@ def valid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw trips that cleaning drops, with the rules each one fails."""
-    return cleaning.cleaning_rejects(TripLayers(spark, tables_dir).bronze)
+    """Write the raw trips that cleaning drops to a quarantine table, with the rules each fails."""
+    return _review_table(spark, "rejected-trips", cleaning.cleaning_rejects(TripLayers(spark, tables_dir).bronze))
+
+
+def fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write trips with an unusual fare per mile for their hour to a review table."""
+    return _review_table(spark, "fare-outliers", aggregates.fare_outliers(TripLayers(spark, tables_dir).silver))
+
+
+def _review_table(spark: SparkSession, label: str, rows: DataFrame) -> DataFrame:
+    """Store rows for a later review and return what the table holds."""
+    path = fresh_root(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def trip_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,13 +232,10 @@ def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After a refresh, each gold table's trip total against silver's row count."""
-    _, results = _refreshed(spark, tables_dir, "reconcile")
-    silver_rows = TripLayers(spark, tables_dir).silver.count()
-    return spark.createDataFrame(
-        [(name, total, silver_rows, total == silver_rows) for name, _, total in results],
-        "table_name string, gold_trips bigint, silver_rows bigint, matches boolean",
-    )
+    """After a refresh, each stored gold table's trip total against stored silver."""
+    wh = _loaded(spark, tables_dir, "reconcile")
+    loads.refresh_gold(wh)
+    return loads.reconcile_gold(wh)
 
 
 def reports_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,26 +258,32 @@ def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.ledger()
 
 
-def load_history(spark: SparkSession, tables_dir: str, table_name: str = SILVER_TABLE) -> DataFrame:
-    wh = _loaded(spark, tables_dir, "history")
+def load_history(
+    spark: SparkSession, tables_dir: str, table_name: str = SILVER_TABLE, root: str | None = None
+) -> DataFrame:
+    wh = Warehouse(spark, root) if root else _loaded(spark, tables_dir, "history")
     return history.load_history(wh.ledger(), table_name)
 
 
-def growth_summary(spark: SparkSession, tables_dir: str, table_name: str = BRONZE_TABLE) -> DataFrame:
-    wh = _loaded(spark, tables_dir, "growth", silver=False)
+def growth_summary(
+    spark: SparkSession, tables_dir: str, table_name: str = BRONZE_TABLE, root: str | None = None
+) -> DataFrame:
+    wh = Warehouse(spark, root) if root else _loaded(spark, tables_dir, "growth", silver=False)
     return history.growth_summary(wh.ledger(), table_name)
 
 
 def version_status(
-    spark: SparkSession, tables_dir: str, table_name: str = SILVER_TABLE, current_load_id: int = 1
+    spark: SparkSession, tables_dir: str, table_name: str = SILVER_TABLE, current_load_id: int = 1, root: str | None = None
 ) -> DataFrame:
-    wh = _loaded(spark, tables_dir, "status")
+    wh = Warehouse(spark, root) if root else _loaded(spark, tables_dir, "status")
     return history.version_status(wh.ledger(), table_name, current_load_id)
 
 
-def read_as_of(spark: SparkSession, tables_dir: str, table: str = "silver", load_id: int = 1) -> DataFrame:
+def read_as_of(
+    spark: SparkSession, tables_dir: str, table: str = "silver", load_id: int = 1, root: str | None = None
+) -> DataFrame:
     """A layer exactly as it was right after its n-th commit."""
-    wh = _loaded(spark, tables_dir, "asof", silver=(table == "silver"))
+    wh = Warehouse(spark, root) if root else _loaded(spark, tables_dir, "asof", silver=(table == "silver"))
     return wh.read_layer(SILVER_TABLE if table == "silver" else BRONZE_TABLE, load_id)
 
 
@@ -310,14 +328,15 @@ def loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_restart_recovery(spark: SparkSession, tables_dir: str, month: str = "2024-01") -> DataFrame:
-    """Stop one month's bronze load between writing its rows and recording it,
-    then rerun every load; per file, rows on disk and ledger rows."""
+    """Load every delivery, but stop one month's load between writing its rows and
+    recording it, then rerun every load; per file, rows on disk and ledger rows."""
     wh = _warehouse(spark, "recovery")
     trips = landing_src.read_trips(spark, tables_dir)
     landing = landing_src.read_landing(spark, tables_dir)
+    stopped = F.col("file_name") == file_name_for_month(month)
+    loads.load_bronze(wh, trips, landing.where(~stopped))
     loads.load_bronze(wh, trips, landing, month, commit=False)
-    stopped_visible = wh.read_bronze().count()
-    if stopped_visible:
+    if not wh.read_bronze().where(F.col("_source_file") == file_name_for_month(month)).isEmpty():
         raise AssertionError("rows of an unrecorded load are visible to readers")
     loads.load_bronze(wh, trips, landing)
     ledger = (
@@ -378,6 +397,20 @@ def streaming_silver_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_silver()
 
 
+def landing_catch_up_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the delivered rows as files, then pick each delivery up once as a stream; a
+    second run over the same folder adds nothing. Returns bronze."""
+    from meterlake.streaming.catch_up import ingest_landed
+
+    wh = _warehouse(spark, "landing-stream")
+    landing_dir = f"{wh.root}/landing"
+    landing_src.land_deliveries(landing_src.read_trips(spark, tables_dir), landing_dir)
+    manifest = landing_src.read_landing(spark, tables_dir)
+    for _ in range(2):
+        ingest_landed(wh, landing_dir, manifest)
+    return wh.read_bronze()
+
+
 def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily summary maintained from silver commits by a stream with per-date state."""
     from meterlake.streaming.gold_stream import DailyGoldState, daily_gold_from_silver_commits

@@ -88,7 +88,9 @@ def load_bronze(
     rows but stops before the ledger rows (used to exercise crash recovery).
     """
     check_month(month)
-    wanted = [month] if month is not None else [check_month(m) for m in months or []]
+    wanted = [month] if month is not None else months and [check_month(m) for m in months]
+    if wanted == []:
+        return []
     if wanted:
         landing = landing.where(F.col("file_name").isin([file_name_for_month(m) for m in wanted]))
     loaded = wh.spark.createDataFrame(
@@ -120,8 +122,9 @@ def load_bronze(
     files = [r["file_name"] for r in accepted]
     counts = wh.write_partitions(BRONZE_TABLE, rows, files)
     if commit:
-        wh.append_ledger(BRONZE_TABLE, "append", [(f, counts.get(f, 0)) for f in files])
+        # The ledger row comes last: a stop in between leaves the file outstanding.
         wh.record_deliveries([(r["file_name"], r["arrival_id"]) for r in accepted])
+        wh.append_ledger(BRONZE_TABLE, "append", [(f, counts.get(f, 0)) for f in files])
     for r in accepted:
         n = counts.get(r["file_name"], 0)
         results.append(FileResult(r["file_name"], LOADED, n, n, r["arrival_id"]))
@@ -160,10 +163,10 @@ def load_silver(wh: Warehouse, month: str | None = None, months: list[str] | Non
 
 def load_silver_files(wh: Warehouse, files: list[str]) -> list[FileResult]:
     """Clean and conform the given committed bronze files into silver, in the given
-    order, in one job; files already in silver or not in bronze are skipped."""
+    order, in one job; files already in silver or without rows in bronze are skipped."""
     bronze_ledger = {r["source_file"]: r["added_rows"] for r in wh.ledger_rows(BRONZE_TABLE)}
     in_silver = set(wh.committed_files(SILVER_TABLE))
-    todo = [f for f in dict.fromkeys(files) if f in bronze_ledger and f not in in_silver]
+    todo = [f for f in dict.fromkeys(files) if bronze_ledger.get(f) and f not in in_silver]
     if not todo:
         return []
     bronze = wh.read_bronze().where(F.col(SOURCE_FILE).isin(todo))
@@ -209,9 +212,27 @@ def refresh_gold(
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         out = list(pool.map(write, planned))
     wh.append_ledger_many([(f"gold.{name}", "overwrite", [(None, n)]) for name, n, _ in out])
+    if wh.published_as is not None:  # published views show the new versions at once
+        from meterlake.plans.publish import build_reports
+
+        build_reports(wh, wh.published_as)
     return out
 
 
+def reconcile_gold(wh: Warehouse) -> DataFrame:
+    """Each gold table's trip total as stored, against the rows now in silver."""
+    totals = None
+    for name in aggregates.GOLD_BUILDERS:
+        total = wh.read_gold(name).agg(
+            F.lit(name).alias("table_name"), F.coalesce(F.sum("total_trips"), F.lit(0)).alias("gold_trips")
+        )
+        totals = total if totals is None else totals.union(total)
+    silver_rows = wh.read_silver().count()
+    return totals.withColumn("silver_rows", F.lit(silver_rows).cast("long")).withColumn(
+        "matches", F.col("gold_trips") == F.col("silver_rows")
+    )
+
+
 def gold_refresh_frame(spark: SparkSession, results: list[tuple[str, int, int]]) -> DataFrame:
     return spark.createDataFrame(results, "table_name string, row_count bigint, total_trips bigint")
 
@@ -265,5 +286,5 @@ def backfill(
     if reports:
         views = build_reports(wh)
         out["reports"] = views
-        out["checks"] = run_checks(views)
+        out["checks"] = run_checks(views).collect()  # one row per declared test
     return out

@@ -2,8 +2,8 @@
 
 The four gold tables are exposed as named sources, the staging views are
 defined over those sources and the marts over the staging views. All are Spark
-temporary views of lazy plans, so they recompute from gold whenever read and
-Catalyst inlines the whole chain into one plan per query.
+temporary views of lazy plans over the current gold versions, which Catalyst inlines
+into one plan per query. A later gold refresh publishes them again.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ SOURCE_PREFIX = "gold_"
 def build_reports(wh: Warehouse, source_prefix: str = SOURCE_PREFIX) -> dict[str, DataFrame]:
     """Register gold sources, staging views and mart views; return the eight views."""
     spark = wh.spark
+    wh.published_as = source_prefix
     for gold_name, _ in reports.STAGING.values():
         wh.read_gold(gold_name).createOrReplaceTempView(f"{source_prefix}{gold_name}")
     for name, (gold_name, build) in reports.STAGING.items():

@@ -41,7 +41,6 @@ def replay_requests(
         "request_id", "requested_at", "task", "month_arg"
     ).collect()
     out = []
-    gold_input = reports_input = checks_input = None
     views = None
     for req in ordered:
         task, month, rid = req["task"], req["month_arg"], req["request_id"]
@@ -55,18 +54,11 @@ def replay_requests(
             status = results[0].status if results else loads.SKIPPED
             written = results[0].rows_out if status == loads.LOADED else 0
         elif task == "ingest_gold":
-            silver_version = len(wh.ledger_rows(SILVER_TABLE))
-            if silver_version and silver_version != gold_input:
-                loads.refresh_gold(wh)
-                gold_input = silver_version
+            loads.refresh_gold(wh)
         elif task == "build_reports":
-            if gold_input is not None and gold_input != reports_input:
-                views = build_reports(wh)
-                reports_input = gold_input
+            views = build_reports(wh)
         elif task == "run_checks":
-            if views is not None and reports_input != checks_input:
-                run_checks(views).collect()
-                checks_input = reports_input
+            run_checks(views or build_reports(wh)).collect()
         out.append((rid, task, status, int(written)))
     return out
 

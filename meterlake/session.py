@@ -3,9 +3,9 @@
 The jobs rely on Adaptive Query Execution: it coalesces small shuffle
 partitions after the per-key partial aggregates, splits skewed join partitions,
 and turns a join into a broadcast at runtime when a side proves small. The
-initial shuffle partition count and the scan split size are sized from the input
-volume so a task handles a few hundred MB, which keeps partitions within
-executor memory at 100 TB as well as on a laptop.
+scan split size is a few hundred MB. Aggregates shuffle far less than they read, so
+the initial shuffle partition count follows the input only up to a few rounds of all
+cores; beyond that, every map task would write mostly empty index entries.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import SparkSession
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 MAX_SPLIT_BYTES = 256 * 1024 * 1024
+# Shuffle partitions for each core at most.
+MAX_ROUNDS = 4
 
 
 def recommended_conf(input_bytes: int, cores: int) -> dict[str, str]:
     """Spark settings for a job reading about `input_bytes` on `cores` cores."""
-    partitions = max(cores * 2, math.ceil(input_bytes / TARGET_PARTITION_BYTES))
+    partitions = min(max(cores * 2, math.ceil(input_bytes / TARGET_PARTITION_BYTES)), cores * MAX_ROUNDS)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -98,6 +98,8 @@ class Warehouse:
         self.clock = clock or Clock()
         # Ledger rows per table, read once and kept current by this writer (loads
         # assume a single writer per warehouse).
+        # The name prefix of the gold sources, once report views are published from here.
+        self.published_as: str | None = None
         self._ledger_cache: dict[str, list] | None = None
 
     # ------------------------------------------------------------ paths

@@ -147,7 +147,7 @@ def test_per_month_silver_equals_one_job(spark, inputs):
 def test_backfill_rerun_adds_nothing(wh, inputs):
     trips, landing = inputs
     out = loads.backfill(wh, trips, landing, "2024-01", "2024-10", reports=True)
-    assert out["checks"].where(~F.col("passed")).count() == 1
+    assert sum(not r["passed"] for r in out["checks"]) == 1
     rows = wh.read_silver().count()
     files = wh.committed_files(SILVER_TABLE)
     assert len(files) == 9 and "yellow_tripdata_2024-08.parquet" not in files
