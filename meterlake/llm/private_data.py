@@ -226,9 +226,11 @@ def find_private_data(docs: DataFrame, min_probability: float = MIN_PROBABILITY)
 def _accepted_spans(candidates: Column, accepted: list[int]) -> Column:
     """The spans of accepted candidates, by kind and start."""
     good = F.filter(candidates, lambda c: c["pattern"].isin(accepted) if accepted else F.lit(False))
-    by_kind = [
-        F.filter(good, lambda c, kind=kind: c["span"].startswith(f"{kind}:")) for kind in EXTRA_KINDS
-    ]
+
+    def of_kind(kind: str) -> Column:
+        return F.filter(good, lambda c: c["span"].startswith(f"{kind}:"))
+
+    by_kind = [of_kind(kind) for kind in EXTRA_KINDS]
     return F.array_join(F.concat(*by_kind)["span"], ",")
 
 
