@@ -377,6 +377,41 @@ def scheduled_load_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_frame(spark, rows)
 
 
+def monthly_runs(spark: SparkSession, tables_dir: str, first: str = "2024-01", last: str = "2024-10") -> DataFrame:
+    """Run the monthly schedule from empty tables; one row per run with what it published."""
+    from meterlake.plans.scheduler import run_months
+
+    trips, landing = landing_src.read_trips(spark, tables_dir), landing_src.read_landing(spark, tables_dir)
+    return run_months(_warehouse(spark, "monthly-runs"), trips, landing, first, last)
+
+
+def month_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load everything, replace months by their corrected deliveries, and return the days
+    whose trips or revenue changed."""
+    from meterlake.plans.restatement import daily_changes, restate
+
+    wh = _loaded(spark, tables_dir, "restatement")
+    loads.refresh_gold(wh)
+    before = wh.read_gold("daily_summary")
+    restate(wh, landing_src.read_trips(spark, tables_dir), landing_src.read_landing(spark, tables_dir))
+    return daily_changes(before, wh.read_gold("daily_summary"))
+
+
+def warehouse_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The versions of bronze and silver in an existing warehouse, each checked against the
+    stored rows. Without a `root`, two other sessions load a warehouse first."""
+    if root is None:
+        root = fresh_root(spark, "kept")
+        for part in _split_by_arrival(landing_src.read_landing(spark, tables_dir)):
+            session = spark.newSession()
+            arrived = F.col("arrival_id").isin([row["arrival_id"] for row in part])
+            landing = landing_src.read_landing(session, tables_dir).where(arrived)
+            loads.load_all(Warehouse(session, root), landing_src.read_trips(session, tables_dir), landing)
+    wh = Warehouse(spark, root)
+    rows = [row for table in (BRONZE_TABLE, SILVER_TABLE) for row in history.recorded_and_stored(wh, table)]
+    return spark.createDataFrame(rows, history.VERSIONS)
+
+
 # ---------------------------------------------------------------- streams
 
 

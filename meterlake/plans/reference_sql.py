@@ -23,6 +23,7 @@ _NEEDS_LOADS = {
     "gold_as_of_load",
     "peak_hours_as_of_load",
     "loaded_files",
+    "warehouse_history",
 }
 
 

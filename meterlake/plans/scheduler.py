@@ -4,8 +4,7 @@ Requests run one after another in request order (ties by request id), starting
 from empty tables, each seeing only deliveries that had arrived by its request
 time. Month arguments are validated before anything is read, and a failed
 request changes no table. Downstream tasks (gold refresh, reports, checks) take
-no month; they run again only when their input changed since their last run,
-since rerunning them on unchanged input rebuilds identical tables.
+no month and run each time they are requested.
 """
 
 from __future__ import annotations
@@ -16,12 +15,16 @@ from pyspark.sql import functions as F
 from meterlake.clock import ntz_literal
 from meterlake.functions.calendar import file_name_for_month
 from meterlake.plans import loads
-from meterlake.plans.publish import build_reports, run_checks
+from meterlake.plans.publish import build_reports, failed_tests, run_checks
 from meterlake.schemas import BRONZE_TABLE, SILVER_TABLE
 from meterlake.sources.warehouse import Warehouse
 
 DONE = "done"
 RESULT_SCHEMA = "request_id bigint, task string, status string, rows_written bigint"
+RUN_SCHEMA = (
+    "month string, trips_added bigint, published_trips bigint, published_revenue double, "
+    "failed_tests bigint, failed_step string, status string"
+)
 
 
 def _valid(month) -> bool:
@@ -81,3 +84,34 @@ def _ingest_bronze(wh: Warehouse, trips, landing, month: str, requested_at) -> t
 
 def replay_frame(spark: SparkSession, rows: list[tuple[int, str, str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, RESULT_SCHEMA)
+
+
+def run_month(wh: Warehouse, trips: DataFrame, landing: DataFrame, month: str) -> tuple:
+    """One monthly run: load the month, refresh gold, publish the reports and test them.
+
+    Without a delivery that conforms the run fails at `ingest_bronze` and stops there. A
+    failing data test fails the run too, but everything loaded stays. Returns a row of
+    RUN_SCHEMA; the published totals are read from the views as they stand at the end.
+    """
+    added, failures, failed_step = 0, None, None
+    loads.load_bronze(wh, trips, landing, month)
+    if wh.is_loaded(BRONZE_TABLE, file_name_for_month(month)):
+        added = sum(r.rows_out for r in loads.load_silver(wh, month))
+        loads.refresh_gold(wh)
+        failures = failed_tests(run_checks(build_reports(wh))).count()
+        failed_step = "run_checks" if failures else None
+    else:
+        failed_step = "ingest_bronze"
+    shown, revenue = 0, 0.0
+    if wh.published_as is not None:
+        shown, revenue = wh.spark.table("revenue_by_payment").agg(
+            F.coalesce(F.sum("total_trips"), F.lit(0)),
+            F.coalesce(F.sum(F.col("total_revenue").cast("decimal(28,2)")), F.lit(0)).cast("double"),
+        ).first()
+    return month, added, shown, revenue, failures, failed_step, "failed" if failed_step else "success"
+
+
+def run_months(wh: Warehouse, trips: DataFrame, landing: DataFrame, first: str, last: str) -> DataFrame:
+    """A monthly run for every month of a range, in order; a failed one stops no later one."""
+    rows = [run_month(wh, trips, landing, month) for month in loads.month_range(first, last)]
+    return wh.spark.createDataFrame(rows, RUN_SCHEMA)

@@ -4,6 +4,7 @@ Tables are Parquet directories under one root:
 
     <root>/bronze/yellow_taxi_raw/_source_file=<file>/part-*.parquet
     <root>/silver/yellow_taxi_cleaned/_source_file=<file>/part-*.parquet
+    <root>/<bronze or silver table>_replaced/load_id=<n>/_source_file=<file>/part-*.parquet
     <root>/gold/<table>/load_id=<n>/part-*.parquet   (one folder per refresh)
     <root>/_ledger/part-*.parquet
 
@@ -11,7 +12,9 @@ Bronze and silver are partitioned by source file, so a month's load is a
 dynamic partition overwrite that never touches other months, and a month read
 prunes to one directory. The ledger is an append-only table with one row per
 commit; it is the source of truth. A partition without a ledger row is a
-crashed attempt: readers never see it and the retry overwrites it.
+crashed attempt: readers never see it and the retry overwrites it. A corrected
+delivery is written beside the first copy and takes over with its ledger row, so
+earlier versions stay readable.
 
 The ledger holds one row per commit (per file and layer, not per trip), so the
 few lists taken from it to the driver are bounded by the number of files.
@@ -20,9 +23,12 @@ few lists taken from it to the driver are bounded by the number of files.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterlake.clock import Clock, utc_instant
 from meterlake.schemas import (
@@ -42,6 +48,8 @@ LAYERS = {
     SILVER_TABLE: ("silver/yellow_taxi_cleaned", SILVER, SILVER_COLUMNS),
 }
 
+DELIVERIES = "file_name string, arrival_id bigint, load_id bigint"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (`spark.checkpoint.dir`)."""
@@ -149,9 +157,10 @@ class Warehouse:
             previous = self.ledger_rows(table_name)
             load_id = previous[-1]["load_id"] if previous else 0
             total = previous[-1]["total_rows"] if previous else 0
+            held = {r["source_file"]: r["added_rows"] for r in previous}
             for source_file, added in commits:
                 load_id += 1
-                total = added if operation == "overwrite" else total + added
+                total += added - (held.get(source_file, 0) if operation == "overwrite" else 0)
                 committed = utc_instant(self.clock.now())
                 rows.append(
                     Row(
@@ -174,17 +183,34 @@ class Warehouse:
     def deliveries_path(self) -> str:
         return f"{self.root}/_deliveries"
 
+    def next_load_id(self, table_name: str) -> int:
+        previous = self.ledger_rows(table_name)
+        return previous[-1]["load_id"] + 1 if previous else 1
+
     def record_deliveries(self, loaded: list[tuple[str, int]]) -> None:
-        """Remember which delivery (arrival id) each bronze file came from."""
+        """Remember which delivery (arrival id) each bronze file came from, for the
+        commits that follow in the same order."""
         if loaded:
-            self.spark.createDataFrame(loaded, "file_name string, arrival_id bigint").coalesce(1).write.mode(
-                "append"
-            ).parquet(self.deliveries_path)
+            first = self.next_load_id(BRONZE_TABLE)
+            rows = [(name, arrival, first + i) for i, (name, arrival) in enumerate(loaded)]
+            self.spark.createDataFrame(rows, DELIVERIES).coalesce(1).write.mode("append").parquet(self.deliveries_path)
 
     def deliveries(self) -> DataFrame:
+        """(file_name, arrival_id): the delivery that each bronze file holds now."""
         if not path_exists(self.spark, self.deliveries_path):
             return self.spark.createDataFrame([], "file_name string, arrival_id bigint")
-        return self.spark.read.schema("file_name string, arrival_id bigint").parquet(self.deliveries_path)
+        commits = self.ledger().where(F.col("table_name") == BRONZE_TABLE).select(
+            F.col("source_file").alias("name"), F.col("load_id").alias("commit"), "operation"
+        )
+        unnumbered = F.col("load_id").isNull() & (F.col("operation") == "append")  # of older warehouses
+        # A delivery whose load stopped before its ledger row was never loaded.
+        return (
+            self.spark.read.schema(DELIVERIES)
+            .parquet(self.deliveries_path)
+            .join(commits, (F.col("file_name") == F.col("name")) & ((F.col("load_id") == F.col("commit")) | unnumbered))
+            .groupBy("file_name")
+            .agg(F.max_by("arrival_id", "commit").alias("arrival_id"))
+        )
 
     def is_loaded(self, table_name: str, source_file: str) -> bool:
         """Whether a file has a ledger row for the table (the skip check of loads)."""
@@ -197,11 +223,15 @@ class Warehouse:
 
     def committed_files(self, table_name: str, up_to: int | None = None) -> list[str]:
         """Source files with a ledger row for the table (load_id <= up_to), in load order."""
-        return [
-            r["source_file"]
+        return list(self.current_copies(table_name, up_to))
+
+    def current_copies(self, table_name: str, up_to: int | None = None) -> dict[str, Row]:
+        """The ledger row behind each source file's rows, as of a load id."""
+        return {
+            r["source_file"]: r
             for r in self.ledger_rows(table_name)
             if up_to is None or r["load_id"] <= up_to
-        ]
+        }
 
     # ------------------------------------------------------------ tables
 
@@ -218,8 +248,55 @@ class Warehouse:
         Only files with a ledger row are read; the file list becomes a partition
         filter, so Spark lists and scans just those directories.
         """
-        files = self.committed_files(table_name, as_of)
-        return self._scan(table_name).where(F.col(SOURCE_FILE).isin(files))
+        copies = self.current_copies(table_name, as_of)
+        rows = self._scan(table_name).where(
+            F.col(SOURCE_FILE).isin([f for f, r in copies.items() if r["operation"] != "overwrite"])
+        )
+        replaced = [r for r in copies.values() if r["operation"] == "overwrite"]
+        return rows.union(self._replaced_scan(table_name, replaced)) if replaced else rows
+
+    def replaced_path(self, table_name: str) -> str:
+        return f"{self.path(table_name)}_replaced"
+
+    def _replaced_scan(self, table_name: str, commits: list[Row]) -> DataFrame:
+        """The copies that the given overwrite commits wrote; prunes to their folders."""
+        _, schema, columns = LAYERS[table_name]
+        copies = [(F.col("load_id") == r["load_id"]) & (F.col(SOURCE_FILE) == r["source_file"]) for r in commits]
+        stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.LongType())]))
+        return stored.parquet(self.replaced_path(table_name)).where(reduce(or_, copies)).select(*columns)
+
+    def replace_files(self, table_name: str, rows: DataFrame, files: list[str]) -> dict[str, int]:
+        """Write new copies of loaded files beside the old ones and switch to them.
+
+        The switch is the append of one overwrite row per file to the ledger: a stop
+        before it leaves the old copies in place. Returns rows written per file.
+        """
+        _, schema, columns = LAYERS[table_name]
+        out = rows.select(*columns)
+        check_schema(out, schema, table_name)
+        first = self.next_load_id(table_name)
+        load_id = F.element_at(F.create_map(*[F.lit(x) for i, f in enumerate(files) for x in (f, first + i)]), F.col(SOURCE_FILE))
+        (
+            out.withColumn("load_id", load_id.cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_id", SOURCE_FILE)
+            .parquet(self.replaced_path(table_name))
+        )
+        commits = [Row(load_id=first + i, source_file=f) for i, f in enumerate(files)]
+        written = self._replaced_scan(table_name, commits).groupBy(SOURCE_FILE).count().collect()
+        counts = dict.fromkeys(files, 0) | {r[SOURCE_FILE]: r["count"] for r in written}
+        self.append_ledger(table_name, "overwrite", list(counts.items()))
+        return counts
+
+    def copy_counts(self, table_name: str) -> dict[tuple[str, int | None], int]:
+        """Stored rows of every copy of every file, by file and, for replacements, load id.
+        One scan that reads no data columns."""
+        first = self._scan(table_name).groupBy(SOURCE_FILE, F.lit(None).cast("long").alias("load_id")).count()
+        if path_exists(self.spark, self.replaced_path(table_name)):
+            stored = self.spark.read.schema(f"load_id long, {SOURCE_FILE} string").parquet(self.replaced_path(table_name))
+            first = first.union(stored.groupBy(SOURCE_FILE, "load_id").count())
+        return {(r[SOURCE_FILE], r["load_id"]): r["count"] for r in first.collect()}
 
     def read_bronze(self, as_of: int | None = None) -> DataFrame:
         return self.read_layer(BRONZE_TABLE, as_of)
