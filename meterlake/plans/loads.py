@@ -30,7 +30,6 @@ from meterlake.plans.layers import with_created_at
 from meterlake.schemas import (
     BRONZE_TABLE,
     INGESTED_AT,
-    RAW_COLUMNS,
     SILVER_TABLE,
     SOURCE_FILE,
 )
@@ -117,7 +116,7 @@ def load_bronze(
         [(r["arrival_id"], r["file_name"]) for r in accepted], f"arrival_id bigint, {SOURCE_FILE} string"
     )
     rows = join_lookup(trips, lookup, "arrival_id", known_rows=len(accepted)).select(
-        *RAW_COLUMNS, SOURCE_FILE, wh.clock.stamp().alias(INGESTED_AT)
+        *wh.raw.names, SOURCE_FILE, wh.clock.stamp().alias(INGESTED_AT)
     )
     files = [r["file_name"] for r in accepted]
     counts = wh.write_partitions(BRONZE_TABLE, rows, files)

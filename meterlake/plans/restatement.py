@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterlake.operators.conform import clean_and_conform
 from meterlake.operators.joins import join_lookup
 from meterlake.plans.loads import refresh_gold
-from meterlake.schemas import BRONZE_TABLE, INGESTED_AT, RAW_COLUMNS, SILVER_TABLE, SOURCE_FILE
+from meterlake.schemas import BRONZE_TABLE, INGESTED_AT, SILVER_TABLE, SOURCE_FILE
 from meterlake.sources.landing import schema_check
 from meterlake.sources.warehouse import Warehouse
 
@@ -49,7 +49,7 @@ def restate(wh: Warehouse, trips: DataFrame, landing: DataFrame) -> list[str]:
     if corrected:
         lookup = wh.spark.createDataFrame(corrected, f"arrival_id bigint, {SOURCE_FILE} string")
         rows = join_lookup(trips, lookup, "arrival_id", known_rows=len(corrected)).select(
-            *RAW_COLUMNS, SOURCE_FILE, wh.clock.stamp().alias(INGESTED_AT)
+            *wh.raw.names, SOURCE_FILE, wh.clock.stamp().alias(INGESTED_AT)
         )
         wh.record_deliveries([(name, arrival) for arrival, name in corrected])
         wh.replace_files(BRONZE_TABLE, rows, [name for _, name in corrected])

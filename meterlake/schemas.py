@@ -59,6 +59,11 @@ def struct(spec: str) -> T.StructType:
 
 RAW = struct(", ".join(STANDARD_FILE_COLUMNS))
 
+# How later files may differ: one more column, and passenger counts written as double.
+ADDED_FILE_COLUMN = "cbd_congestion_fee double"
+ADDED_COLUMNS = struct(ADDED_FILE_COLUMN)
+RETYPED_FILE_COLUMN = "passenger_count double"
+
 SOURCE_FILE = "_source_file"
 INGESTED_AT = "_ingested_at"
 TRANSFORMED_AT = "_transformed_at"

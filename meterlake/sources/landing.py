@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterlake.schemas import RAW, STANDARD_FILE_COLUMNS
+from meterlake.schemas import ADDED_COLUMNS, ADDED_FILE_COLUMN, RAW, RETYPED_FILE_COLUMN, STANDARD_FILE_COLUMNS
+from meterlake.sources.warehouse import path_exists
 
 TRIPS = T.StructType([T.StructField("arrival_id", T.LongType())] + list(RAW.fields))
 
@@ -128,3 +129,51 @@ def accepted_deliveries(landing: DataFrame, loaded_names: DataFrame | None = Non
 def land_deliveries(trips: DataFrame, landing_dir: str) -> None:
     """Write delivered rows as landed files, one `arrival_id=<id>` folder per delivery."""
     trips.write.partitionBy("arrival_id").parquet(landing_dir)
+
+
+def accept_known_changes(landing: DataFrame) -> DataFrame:
+    """The manifest with the two known schema changes taken for standard columns, so that
+    only files with any other difference are rejected."""
+    standard = next(e for e in STANDARD_FILE_COLUMNS if e.split()[0] == RETYPED_FILE_COLUMN.split()[0])
+    columns = F.col("file_columns")
+    # A file that has the column in both types is not a retyped one.
+    retyped = F.transform(columns, lambda e: F.when(e == RETYPED_FILE_COLUMN, standard).otherwise(e))
+    known = F.when(F.array_contains(columns, standard), columns).otherwise(retyped)
+    return landing.withColumn("file_columns", F.array_remove(known, ADDED_FILE_COLUMN))
+
+
+def read_changed_files(spark: SparkSession, landing_dir: str, landing: DataFrame) -> DataFrame:
+    """Rows of all landed files that conform up to the known changes, in standard types.
+
+    `landing_dir` has one `arrival_id=<id>` folder per delivery. Files are read by the
+    schema that the manifest names for them, one scan per schema. The added column is
+    NULL for files without it.
+    """
+    conforming = schema_check(accept_known_changes(landing)).where("conforms").select("arrival_id")
+    # One row per delivery, in at most four groups.
+    groups = (
+        landing.join(conforming, "arrival_id")
+        .groupBy(
+            F.array_contains("file_columns", RETYPED_FILE_COLUMN).alias("retyped"),
+            F.array_contains("file_columns", ADDED_FILE_COLUMN).alias("added"),
+        )
+        .agg(F.collect_list("arrival_id").alias("ids"))
+        .collect()
+    )
+    wanted = T.StructType([*TRIPS.fields, *ADDED_COLUMNS.fields])
+    retyped_name = RETYPED_FILE_COLUMN.split()[0]
+    rows = spark.createDataFrame([], wanted)
+    for group in groups:
+        folders = [f"{landing_dir}/arrival_id={i}" for i in group["ids"]]
+        folders = [f for f in folders if path_exists(spark, f)]  # a delivery without rows has none
+        if not folders:
+            continue
+        fields = [
+            T.StructField(f.name, T.DoubleType()) if group["retyped"] and f.name == retyped_name else f
+            for f in (wanted if group["added"] else TRIPS)
+        ]
+        found = spark.read.schema(T.StructType(fields)).option("basePath", landing_dir).parquet(*folders)
+        if not group["added"]:
+            found = found.withColumns({f.name: F.lit(None) for f in ADDED_COLUMNS})
+        rows = rows.union(found.select(*[F.col(f.name).cast(f.dataType) for f in wanted]))
+    return rows

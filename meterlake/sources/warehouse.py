@@ -33,20 +33,16 @@ from pyspark.sql import types as T
 from meterlake.clock import Clock, utc_instant
 from meterlake.schemas import (
     BRONZE,
-    BRONZE_COLUMNS,
     BRONZE_TABLE,
     GOLD,
     LEDGER,
+    RAW,
     SILVER,
-    SILVER_COLUMNS,
     SILVER_TABLE,
     SOURCE_FILE,
 )
 
-LAYERS = {
-    BRONZE_TABLE: ("bronze/yellow_taxi_raw", BRONZE, BRONZE_COLUMNS),
-    SILVER_TABLE: ("silver/yellow_taxi_cleaned", SILVER, SILVER_COLUMNS),
-}
+LAYERS = {BRONZE_TABLE: "bronze/yellow_taxi_raw", SILVER_TABLE: "silver/yellow_taxi_cleaned"}
 
 DELIVERIES = "file_name string, arrival_id bigint, load_id bigint"
 
@@ -98,23 +94,40 @@ def check_schema(df: DataFrame, expected, table_name: str) -> None:
 
 
 class Warehouse:
-    """Bronze, silver and gold tables plus the load ledger under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str, clock: Clock | None = None):
+    """Bronze, silver and gold tables plus the load ledger under one root folder.
+
+    `added_columns` extends bronze by columns that later files gained; rows stored before
+    have NULL there, and the other layers don't change.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        clock: Clock | None = None,
+        added_columns: T.StructType | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.clock = clock or Clock()
+        self.raw = T.StructType([*RAW.fields, *(added_columns or ())])
         # Ledger rows per table, read once and kept current by this writer (loads
         # assume a single writer per warehouse).
         # The name prefix of the gold sources, once report views are published from here.
         self.published_as: str | None = None
         self._ledger_cache: dict[str, list] | None = None
 
+    def schema(self, table_name: str) -> T.StructType:
+        """The columns of bronze or silver."""
+        if table_name == BRONZE_TABLE:
+            return T.StructType([*self.raw.fields, *BRONZE.fields[len(RAW) :]])
+        return SILVER
+
     # ------------------------------------------------------------ paths
 
     def path(self, table_name: str) -> str:
         if table_name in LAYERS:
-            return f"{self.root}/{LAYERS[table_name][0]}"
+            return f"{self.root}/{LAYERS[table_name]}"
         if table_name.startswith("gold."):
             return f"{self.root}/gold/{table_name.split('.', 1)[1]}"
         raise KeyError(table_name)
@@ -236,11 +249,11 @@ class Warehouse:
     # ------------------------------------------------------------ tables
 
     def _scan(self, table_name: str) -> DataFrame:
-        _, schema, columns = LAYERS[table_name]
+        schema = self.schema(table_name)
         path = self.path(table_name)
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path).select(*columns)
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def read_layer(self, table_name: str, as_of: int | None = None) -> DataFrame:
         """Rows of bronze or silver as committed, optionally as of a load id.
@@ -260,10 +273,10 @@ class Warehouse:
 
     def _replaced_scan(self, table_name: str, commits: list[Row]) -> DataFrame:
         """The copies that the given overwrite commits wrote; prunes to their folders."""
-        _, schema, columns = LAYERS[table_name]
+        schema = self.schema(table_name)
         copies = [(F.col("load_id") == r["load_id"]) & (F.col(SOURCE_FILE) == r["source_file"]) for r in commits]
         stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("load_id", T.LongType())]))
-        return stored.parquet(self.replaced_path(table_name)).where(reduce(or_, copies)).select(*columns)
+        return stored.parquet(self.replaced_path(table_name)).where(reduce(or_, copies)).select(*schema.names)
 
     def replace_files(self, table_name: str, rows: DataFrame, files: list[str]) -> dict[str, int]:
         """Write new copies of loaded files beside the old ones and switch to them.
@@ -271,8 +284,8 @@ class Warehouse:
         The switch is the append of one overwrite row per file to the ledger: a stop
         before it leaves the old copies in place. Returns rows written per file.
         """
-        _, schema, columns = LAYERS[table_name]
-        out = rows.select(*columns)
+        schema = self.schema(table_name)
+        out = rows.select(*schema.names)
         check_schema(out, schema, table_name)
         first = self.next_load_id(table_name)
         load_id = F.element_at(F.create_map(*[F.lit(x) for i, f in enumerate(files) for x in (f, first + i)]), F.col(SOURCE_FILE))
@@ -331,8 +344,8 @@ class Warehouse:
         A single-file write counts its rows with an `Observation` on the write
         itself; a multi-file write reads back the per-partition counts.
         """
-        _, schema, columns = LAYERS[table_name]
-        out = rows.select(*columns)
+        schema = self.schema(table_name)
+        out = rows.select(*schema.names)
         check_schema(out, schema, table_name)
         observation = Observation()
         if len(files) == 1:
