@@ -88,9 +88,6 @@ SILVER = struct(
     "_source_file string, _ingested_at timestamp_ntz, _transformed_at timestamp_ntz"
 )
 
-SILVER_COLUMNS: tuple[str, ...] = tuple(f.name for f in SILVER.fields)
-BRONZE_COLUMNS: tuple[str, ...] = tuple(f.name for f in BRONZE.fields)
-
 LEDGER = struct(
     "table_name string, load_id bigint, source_file string, operation string, "
     "committed_at timestamp, added_rows bigint, total_rows bigint"
