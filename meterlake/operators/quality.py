@@ -57,11 +57,6 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    """One row: rows whose value is NULL."""
-    return df.agg(F.count_if(F.col(column).isNull()).cast("long").alias("failures"))
-
-
 def unique_failures(df: DataFrame, column: str) -> DataFrame:
     """One row: distinct non-null values occurring more than once."""
     return (

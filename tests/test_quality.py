@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 from meterlake.operators import quality
 
 
+def _nulls(df) -> dict:
+    """What the declared not-null tests of the payment report say about a view."""
+    return {r["column_name"]: r["failures"] for r in quality.check_not_null({"revenue_by_payment": df}).collect()}
+
+
 def test_failure_counts_on_a_small_column(spark):
     df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,)], "v string")
-    assert quality.not_null_failures(df, "v").first()[0] == 2
+    view = df.select(F.col("v").alias("payment_type"), F.lit(1).alias("total_trips"))
+    assert _nulls(view) == {"payment_type": 2, "total_trips": 0}
     assert quality.unique_failures(df, "v").first()[0] == 1
     bad = quality.accepted_value_violations(df, "v", ["a"]).collect()
     assert [(r["value"], r["occurrences"]) for r in bad] == [("b", 1)]
@@ -17,7 +23,8 @@ def test_failure_counts_on_a_small_column(spark):
 
 def test_passing_tests_report_zero(spark):
     df = spark.createDataFrame([("a",), ("b",)], "v string")
-    assert quality.not_null_failures(df, "v").first()[0] == 0
+    view = df.select(F.col("v").alias("payment_type"), F.lit(1).alias("total_trips"))
+    assert _nulls(view) == {"payment_type": 0, "total_trips": 0}
     assert quality.unique_failures(df, "v").first()[0] == 0
     assert quality.accepted_value_violations(df, "v", ["a", "b"]).count() == 0
 
