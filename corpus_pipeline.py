@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.llm import line_labels, mixing, private_data, simhash
-from meterlake.llm.queries import place_pieces, read_table
+from meterlake.llm import line_labels, mixing, packing, private_data, simhash
+from meterlake.llm.queries import read_table
 from meterlake.llm.tables import stored
 
 
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a training sequence."""
-    return place_pieces(docs)
+    """Tokenize the documents and pack them into training sequences."""
+    return packing.training_sequences(packing.token_pieces(docs, packing.default_tokenizer()))
 
 
 STAGES = [

@@ -182,21 +182,27 @@ def _pack_partition(capacity: int, round_: int, last: bool):
     return run
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES) -> DataFrame:
+def pack(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    partition_pieces: int = PARTITION_PIECES,
+    by: list[str] | None = None,
+) -> DataFrame:
     """`pieces` with `sequence_id` and `offset`: where each lies, without gaps from 0.
 
     `length` is a row's token count, from 1 to `capacity`; other columns come along, null
-    or not. Equal rows are packed each. An empty table gives an empty result.
+    or not. The columns `by`, by default all, decide which pieces meet. Equal rows are
+    packed each. An empty table gives an empty result.
     """
-    columns = pieces.columns
+    columns, by = pieces.columns, by or pieces.columns
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
     schema += ", sequence_id long, offset long, given_up boolean"
     partitions = math.ceil(pieces.count() / partition_pieces)
     packed, waiting, round_ = None, pieces, 0
     while True:
         last = partitions <= 1
-        dealt = waiting.repartition(max(partitions, 1), F.xxhash64(*columns)) if not last else waiting.coalesce(1)
-        ordered = dealt.sortWithinPartitions(F.desc("length"), *columns)
+        dealt = waiting.repartition(max(partitions, 1), F.xxhash64(*by)) if not last else waiting.coalesce(1)
+        ordered = dealt.sortWithinPartitions(F.desc("length"), *by)
         done = stored(ordered.mapInArrow(_pack_partition(capacity, round_, last), schema), "packed")
         settled = done.filter("not given_up").drop("given_up")
         packed = settled if packed is None else packed.union(settled)
@@ -207,10 +213,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PA
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
-    """(sequence_id, ids): the token ids of each sequence, from placed pieces with `ids`."""
-    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(pieces["ids"], F.lit(b""), lambda a, b: F.concat(a, b))
-    return placed.groupBy("sequence_id").agg(joined.alias("ids"))
+    """(sequence_id, ids, pieces): each sequence's token ids, from placed pieces with `ids`.
+
+    `pieces` tells in order which part of which document lies where in the sequence.
+    """
+    about = ["offset", "length", "doc_id", "piece", "start"]
+    found = placed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct(*about, "ids"))).alias("found"))
+    return found.select(
+        "sequence_id",
+        F.aggregate("found.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
+        F.transform("found", lambda piece: F.struct(*[piece[name].alias(name) for name in about])).alias("pieces"),
+    )
+
+
+def training_sequences(
+    pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = PARTITION_PIECES
+) -> DataFrame:
+    """Pack the pieces of `token_pieces` and build the sequences, as `packed_sequences` gives them.
+
+    Only a hash of the token ids takes part in packing; the ids follow when all places are known.
+    """
+    numbered = stored(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    slim = numbered.withColumn("ids", F.xxhash64("ids"))
+    placed = pack(slim, capacity, partition_pieces, by=pieces.columns).drop("ids")
+    return packed_sequences(placed.join(numbered.select("row", "ids"), "row"))
 
 
 def default_tokenizer(name: str = "word_bpe_49k.json") -> str:

@@ -72,12 +72,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's pieces lie in training sequences, with a digest of their ids."""
-    return place_pieces(read_table(spark, tables_dir, "documents"))
-
-
-def place_pieces(docs: DataFrame) -> DataFrame:
-    """Tokenize and pack `docs`; the ids are reduced to their checksum before packing."""
-    pieces = packing.token_pieces(docs, packing.default_tokenizer())
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), packing.default_tokenizer())
     slim = pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")
     )

@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from meterlake.llm import (
     language_codes,
     line_labels,
@@ -223,6 +224,25 @@ def test_packing_keeps_every_token_once(spark):
     assert packing.packed_sequences(placed).count() == len(by_sequence)
 
 
+def test_pipeline_ends_with_the_tokens_of_all_documents(spark):
+    texts = ["a few words", "Étude no. 12 " * 2000, "a few words", *ODD_TEXTS]
+    docs = documents(spark, texts)
+    sequences = corpus_pipeline.pack_sequences(spark, docs.union(docs.limit(2)), "").collect()
+    whole = packing.WordIds(packing.default_tokenizer()).tokenizer
+    found = Counter()
+    for s in sequences:
+        assert len(s.ids) == 4 * sum(p.length for p in s.pieces) <= 4 * packing.CAPACITY
+        for p in s.pieces:
+            found[p.doc_id, p.start, bytes(s.ids[4 * p.offset : 4 * (p.offset + p.length)])] += 1
+    wanted = Counter()
+    for i, text in [*enumerate(texts), *enumerate(texts[:2])]:
+        ids = [*whole.encode(text or "", add_special_tokens=False).ids, 1]
+        for start in range(0, len(ids), packing.CAPACITY):
+            part = ids[start : start + packing.CAPACITY]
+            wanted[i, start, b"".join(n.to_bytes(4, "little") for n in part)] += 1
+    assert found == wanted
+
+
 def test_lower_bound_never_exceeds_a_packing():
     import numpy as np
 
