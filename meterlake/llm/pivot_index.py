@@ -24,8 +24,12 @@ NEAREST = 8
 MIN_SHARED = 2
 # Pivots grow with the root of the number of vectors, up to this many.
 MAX_PIVOTS = 8192
+# Pivots at least this close to another are left out, so that near copies agree on their nearest ones.
+PIVOT_COSINE = 0.9
 # Vectors of a list that are compared in one block; longer lists are split.
 BLOCK = 2048
+# Blocks whose vectors visit another block together.
+VISITING_BLOCKS = 8
 _ROWS = 256
 
 
@@ -33,6 +37,16 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def spread_pivots(sample: np.ndarray, closest: float = PIVOT_COSINE) -> np.ndarray:
+    """The sampled unit vectors in order, without those too close to one that was kept."""
+    kept, n = np.empty_like(sample), 0
+    for vector in sample:
+        if not n or (kept[:n] @ vector).max() < closest:
+            kept[n] = vector
+            n += 1
+    return kept[:n]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int = NEAREST) -> np.ndarray:
     """Each vector's nearest pivots by cosine, the closest first."""
     nearest = min(nearest, len(pivots))
@@ -43,28 +57,28 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int = NEARE
 
 
 def _links(
-    pivot: int, vectors: np.ndarray, near: np.ndarray, members: int, min_cosine: float, min_shared: int
+    pivot: int, vectors: np.ndarray, near: np.ndarray, members: int, home: bool, min_cosine: float, min_shared: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Linked pairs of one block: all rows against the first `members` rows, each pair once.
+    """Linked pairs of one block: its first `members` rows against the visitors after them, each pair once.
 
-    A pair that shares several pivots stands in several lists; only the list of its
-    smallest shared pivot reports it.
+    At `home` the members are also compared with each other. A pair that shares several
+    pivots stands in several lists; only the list of its smallest shared pivot reports it.
     """
-    units, found = _unit(vectors), []
-    for start in range(0, len(vectors), _ROWS):
-        rows = slice(start, start + _ROWS)
-        shared = np.zeros((len(near[rows]), members), np.int8)
-        for a in near[rows].T:
-            for b in near[:members].T:
-                shared += a[:, None] == b[None, :]
-        i, j = np.nonzero((shared >= min_shared) & (units[rows] @ units[:members].T >= min_cosine - 1e-9))
+    units, found = _unit(vectors), [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for start in range(0 if home else members, len(vectors), _ROWS):
+        likeness = units[start : start + _ROWS] @ units[:members].T
+        i, j = np.nonzero(likeness >= min_cosine - 1e-9)
+        likeness = likeness[i, j]
         i += start
-        i, j = i[i > j], j[i > j]
-        exact = np.einsum("nd,nd->n", vectors[i], vectors[j])
-        exact /= np.linalg.norm(vectors[i], axis=1) * np.linalg.norm(vectors[j], axis=1)
-        common = near[i][:, :, None] == near[j][:, None, :]
-        smallest = np.where(common.any(2), near[i], np.iinfo(near.dtype).max).min(1, initial=np.iinfo(near.dtype).max)
-        good = (exact >= min_cosine) & (smallest == pivot)
+        once = i > j
+        i, j, likeness = i[once], j[once], likeness[once]
+        # Rounding differs between blocks, so pairs at the edge are computed in one fixed way.
+        edge = np.flatnonzero(likeness < min_cosine + 1e-9)
+        a, b = vectors[i[edge]], vectors[j[edge]]
+        likeness[edge] = np.einsum("nd,nd->n", a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
+        common = (near[i][:, :, None] == near[j][:, None, :]).any(2)
+        smallest = np.where(common, near[i], np.iinfo(near.dtype).max).min(1, initial=np.iinfo(near.dtype).max)
+        good = (likeness >= min_cosine) & (common.sum(1) >= min_shared) & (smallest == pivot)
         found.append((i[good], j[good]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
@@ -92,7 +106,8 @@ def _compare_block(min_cosine: float, min_shared: int):
         near = np.array(table.column("near").to_pylist(), np.int32)
         members = len(ids) - sum(table.column("visits").to_pylist())
         pivot = table.column("pivot")[0].as_py()
-        i, j = _links(pivot, vectors, near, members, min_cosine, min_shared)
+        home = table.column("home")[0].as_py()
+        i, j = _links(pivot, vectors, near, members, home, min_cosine, min_shared)
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         root = _smallest_reachable(len(ids), i, j)
         linked = links > 0
@@ -146,22 +161,37 @@ def near_vectors(
     same = distinct.filter(F.size("embedding") == size["size"])
     wanted = min(MAX_PIVOTS, 4 * math.isqrt(size["count"]) + nearest)
     sample = same.orderBy(F.xxhash64("embedding"), "id").limit(wanted).select("embedding").collect()
-    pivots = _unit(np.array([r[0] for r in sample], float))
+    pivots = spread_pivots(_unit(np.array([r[0] for r in sample], float)))
+    min_shared = min(min_shared, len(pivots))
     described = same.select("id", "copies", F.col("embedding").alias("vector")).mapInArrow(
         _describe(pivots, nearest), "id long, copies long, vector array<float>, near array<int>"
     )
     listed = stored(described, "described-vectors").withColumn("pivot", F.explode("near"))
     lengths = listed.groupBy("pivot").agg(F.count("*").alias("length"))  # at most one row for each pivot
-    own = F.pmod(F.xxhash64("id"), F.ceil(F.col("length") / block))
+    # A vector is a member of its own block and visits those before it. Visitors come in parts,
+    # and the members meet each part in a task of its own.
+    count = F.ceil(F.col("length") / block)
+    own = F.pmod(F.xxhash64("id"), count)
+    part = F.floor(F.col("own") / VISITING_BLOCKS)
+    last_part = F.floor((F.col("count") - 1) / VISITING_BLOCKS)
+    visited = F.filter(F.sequence(F.lit(0).cast("long"), F.col("own")), lambda b: b < F.col("own"))
+    places = F.concat(
+        F.transform(visited, lambda b: F.struct(b.alias("block"), part.alias("part"), F.lit(True).alias("visits"))),
+        F.transform(
+            F.sequence(part, last_part),
+            lambda p: F.struct(F.col("own").alias("block"), p.alias("part"), F.lit(False).alias("visits")),
+        ),
+    )
     blocks = (
         listed.join(F.broadcast(lengths), "pivot")
+        .withColumn("count", count)
         .withColumn("own", own)
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own"))))
-        .withColumn("visits", F.col("block") != F.col("own"))
-        .select("pivot", "block", "visits", "id", "copies", "vector", "near")
+        .withColumn("place", F.explode(places))
+        .select("pivot", "place.*", "id", "copies", "vector", "near")
+        .withColumn("home", F.col("part") == F.floor(F.col("block") / VISITING_BLOCKS))
     )
     found = stored(
-        blocks.groupBy("pivot", "block").applyInArrow(
+        blocks.groupBy("pivot", "block", "part").applyInArrow(
             _compare_block(min_cosine, min_shared), "id long, links long, root long"
         ),
         "vector-links",

@@ -31,6 +31,20 @@ def test_vector_groups_match_brute_force(spark):
     assert pivot_index.near_vectors(frame.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(2)
+    near = rng.normal(size=64) + 0.15 * rng.normal(size=(1000, 64))
+    vectors = np.concatenate([near, rng.normal(size=(2000, 64))]).astype(np.float32)
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    exact = vectors.astype(float)
+    exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+    wanted = (exact @ exact.T >= 0.95).sum(1) - 1
+    rows = {r.vec_id: r for r in pivot_index.near_vectors(frame, block=64).collect()}
+    links = np.array([rows[i].n_links for i in range(len(vectors))])
+    assert (links <= wanted).all() and links.sum() >= 0.95 * wanted.sum()
+    assert {rows[i].component_id for i in range(1000)} == {0}
+
+
 def test_archive_round_trip(spark):
     long, short = "<p>" + "é" * 200, "<p>short"
     html = [long, short, None, "", short, long, "x" * 5000, long, "a\r\n\r\nb" * 30, "y" * 100, "y" * 100, "z" * 99, "z" * 99]
