@@ -9,7 +9,8 @@ dealt over shards. A shard keeps a logarithmic family of arrays: a new array is
 against all levels, then levels of equal size are merged. Heads that the scans find twice
 return to the batches, which send the texts around these anchors to compare their windows.
 Only distinct heads and texts leave a batch, so a passage that many documents share costs
-one entry for each batch.
+one entry for each batch. A head with very many texts around it would burden one shard with all
+of them, so their windows are dealt by their own hashes instead.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ HEAD = 16
 # Text in one batch and sampled suffixes in one shard. A task takes up to some 30 times as much memory.
 BATCH_BYTES = 4 << 20
 SHARD_ANCHORS = 4 << 20
+# Texts around one head that a shard compares; beyond that their windows are dealt one by one.
+HOT_TEXTS = 1 << 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -124,39 +127,51 @@ class _Batch:
 
 
 def _suffix_arrays(span: int, head: int, shards: int):
-    """A batch's distinct heads in sorted order, cut by shard; `twice` are those in two documents."""
+    """A batch's distinct heads in sorted order, cut by shard, and how many times each occurs.
+
+    `twice` are those in two documents.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         batch = table.column("batch")[0].as_py()
-        own = [np.unique(heads) for _, _, heads in _Batch(table, span, head).anchors()]
-        every = np.sort(np.concatenate(own)) if own else np.empty(0, np.uint64)
-        first = np.ones(len(every), bool)
-        first[1:] = every[1:] != every[:-1]
-        heads, twice = every[first], np.unique(every[~first])
-        out = [(shard, heads[cut]) for shard, cut in _ranges(heads, shards)]
-        again = {shard: twice[cut] for shard, cut in _ranges(twice, shards)}
         nothing = np.empty(0, np.uint64)
+        found = [heads for _, _, heads in _Batch(table, span, head).anchors()]
+        heads, times = np.unique(np.concatenate([nothing, *found]), return_counts=True)
+        every = np.sort(np.concatenate([nothing, *map(np.unique, found)]))
+        twice = np.unique(every[1:][every[1:] == every[:-1]])
+        out = [(shard, heads[cut], times[cut].astype(np.uint32)) for shard, cut in _ranges(heads, shards)]
+        again = {shard: twice[cut] for shard, cut in _ranges(twice, shards)}
         return pa.table(dict(
-            shard=pa.array([shard for shard, _ in out], pa.int64()),
+            shard=pa.array([shard for shard, _, _ in out], pa.int64()),
             batch=pa.array([batch] * len(out), pa.int64()),
-            heads=pa.array([h.tobytes() for _, h in out], pa.binary()),
-            twice=pa.array([again.get(shard, nothing).tobytes() for shard, _ in out], pa.binary()),
+            heads=pa.array([h.tobytes() for _, h, _ in out], pa.binary()),
+            times=pa.array([t.tobytes() for _, _, t in out], pa.binary()),
+            twice=pa.array([again.get(shard, nothing).tobytes() for shard, _, _ in out], pa.binary()),
         ))
 
     return run
 
 
-def _shared_heads(table: pa.Table) -> pa.Table:
-    """For every batch of a shard, its heads that occur in two documents or more."""
-    family, shared = ArrayFamily(), []
-    arrays = [np.frombuffer(h, np.uint64) for h in table.column("heads").to_pylist()]
-    for heads, twice in zip(arrays, table.column("twice").to_pylist()):
-        shared += [family.add(heads), np.frombuffer(twice, np.uint64)]
-    known = np.unique(np.concatenate(shared))
-    return pa.table(dict(
-        batch=table.column("batch"),
-        heads=pa.array([np.intersect1d(h, known, assume_unique=True).tobytes() for h in arrays], pa.binary()),
-    ))
+def _shared_heads(hot_texts: int):
+    """For every batch of a shard, its heads in two documents or more; `hot` are those with many texts."""
+
+    def run(table: pa.Table) -> pa.Table:
+        family, shared = ArrayFamily(), []
+        arrays = [np.frombuffer(h, np.uint64) for h in table.column("heads").to_pylist()]
+        for heads, twice in zip(arrays, table.column("twice").to_pylist()):
+            shared += [family.add(heads), np.frombuffer(twice, np.uint64)]
+        known = np.unique(np.concatenate(shared))
+        total = np.zeros(len(known), np.int64)
+        for heads, times in zip(arrays, table.column("times").to_pylist()):
+            _, at, own = np.intersect1d(known, heads, assume_unique=True, return_indices=True)
+            total[at] += np.frombuffer(times, np.uint32)[own]
+        columns = {"heads": known[total <= hot_texts], "hot": known[total > hot_texts]}
+        return pa.table({"batch": table.column("batch")} | {
+            name: pa.array([np.intersect1d(h, some, assume_unique=True).tobytes() for h in arrays], pa.binary())
+            for name, some in columns.items()
+        })
+
+    return run
 
 
 def _contexts(batch: _Batch, shared: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
@@ -176,8 +191,8 @@ def _contexts(batch: _Batch, shared: np.ndarray) -> Iterator[tuple[int, int, int
             yield i, start, name, text[start : position + after]
 
 
-def _heads_of(answers: pa.Table) -> np.ndarray:
-    parts = [np.frombuffer(h, np.uint64) for h in answers.column("heads").to_pylist()]
+def _heads_of(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [np.frombuffer(h, np.uint64) for h in column.to_pylist()]
     return np.sort(np.concatenate(parts)) if parts else np.empty(0, np.uint64)
 
 
@@ -190,14 +205,17 @@ def _distinct_contexts(batch: _Batch, shared: np.ndarray) -> dict[tuple[int, byt
 
 
 def _send_contexts(span: int, head: int, shards: int):
-    """The distinct texts around a batch's shared heads, cut by shard, in the heads' order."""
+    """The distinct texts around a batch's shared heads, cut by shard, in the heads' order.
+
+    Hot heads send the hashes of their windows to further shards, without `lengths`.
+    """
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         rows = []
         if table.num_rows and answers.num_rows:
             number = table.column("batch")[0].as_py()
             batch = _Batch(table, span, head)
-            found = sorted(_distinct_contexts(batch, _heads_of(answers)).items())
+            found = sorted(_distinct_contexts(batch, _heads_of(answers.column("heads"))).items())
             names = np.array([name for (name, _), _ in found], np.uint64)
             for shard, cut in _ranges(names, shards):
                 texts = [text for (_, text), _ in found[cut]]
@@ -205,6 +223,9 @@ def _send_contexts(span: int, head: int, shards: int):
                 lengths = np.array([len(t) for t in texts], np.int64)
                 packed = pa.compress(b"".join(texts), "zstd", asbytes=True)
                 rows.append((shard, number, packed, lengths.tobytes(), owners.tobytes()))
+            hashes, owners = _hot_windows(batch, _heads_of(answers.column("hot")))
+            for shard, cut in _ranges(hashes, shards):
+                rows.append((shards + shard, number, hashes[cut].tobytes(), None, owners[cut].tobytes()))
         shard, number, texts, lengths, owners = zip(*rows) if rows else ((),) * 5
         return pa.table(dict(
             shard=pa.array(shard, pa.int64()),
@@ -224,21 +245,38 @@ def _window_starts(lengths: np.ndarray, span: int) -> np.ndarray:
     return np.arange(windows.sum()) + np.repeat(skipped, windows)
 
 
+def _text_hashes(texts: bytes, lengths: np.ndarray, span: int) -> np.ndarray:
+    """The hashes of all windows of texts that stand in a row."""
+    return window_hashes(np.frombuffer(texts, np.uint8), span)[_window_starts(lengths, span)]
+
+
+def _hot_windows(batch: _Batch, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct windows around hot heads by rising hash, and the smallest document id of each."""
+    found = _distinct_contexts(batch, hot)
+    if not found:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    lengths = np.array([len(text) for _, text in found], np.int64)
+    hashes = _text_hashes(b"".join(text for _, text in found), lengths, span=batch.span)
+    owners = np.repeat(batch.ids[list(found.values())], lengths - batch.span + 1)
+    hashes, first = np.unique(hashes, return_index=True)  # texts come by rising document id
+    return hashes, owners[first]
+
+
 def _compare_windows(span: int):
     """Mark the windows of every text that a document before the text's first owner has too."""
 
     def run(table: pa.Table) -> pa.Table:
         columns = [table.column(name).to_pylist() for name in ("texts", "lengths", "owners")]
-        lengths = [np.frombuffer(b, np.int64) for b in columns[1]]
-        hashes = [
-            window_hashes(np.frombuffer(pa.decompress(text, int(sizes.sum()), "zstd"), np.uint8), span)[
-                _window_starts(sizes, span)
-            ]
-            for text, sizes in zip(columns[0], lengths)
-        ]
-        owners = [
-            np.repeat(np.frombuffer(ids, np.int64), sizes - span + 1) for ids, sizes in zip(columns[2], lengths)
-        ]
+        hashes, owners = [], []
+        for texts, lengths, ids in zip(*columns):
+            ids = np.frombuffer(ids, np.int64)
+            if lengths is None:
+                hashes.append(np.frombuffer(texts, np.uint64))
+                owners.append(ids)
+            else:
+                sizes = np.frombuffer(lengths, np.int64)
+                hashes.append(_text_hashes(pa.decompress(texts, int(sizes.sum()), "zstd", asbytes=True), sizes, span))
+                owners.append(np.repeat(ids, sizes - span + 1))
         ends = np.cumsum([len(h) for h in hashes])
         every, owner = np.concatenate(hashes), np.concatenate(owners)
         order = np.argsort(every, kind="stable")
@@ -263,9 +301,9 @@ def _remove(span: int, head: int):
 
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         batch = _Batch(table, span, head)
-        is_head = answers.column("shard").to_numpy() < 0
-        shared = _heads_of(answers.filter(pa.array(is_head)).rename_columns(["batch", "shard", "heads"]))
-        marks = answers.filter(pa.array(~is_head)).sort_by("shard").column("data").to_pylist()
+        kind = answers.column("shard").to_numpy()
+        shared, hot = (_heads_of(answers.filter(pa.array(kind == k)).column("data")) for k in (-1, -2))
+        marks = answers.filter(pa.array(kind >= 0)).sort_by("shard").column("data").to_pylist()
         marks = np.frombuffer(b"".join(marks), bool)
         covered = [np.zeros(len(text) if len(text) >= span else 0, bool) for text in batch.texts]
         texts = {}
@@ -281,6 +319,11 @@ def _remove(span: int, head: int):
                 windows[:] = True
             else:
                 windows |= marked
+        hashes, owners = _hot_windows(batch, hot)
+        marks = marks[at:]
+        for i, start, _, text in _contexts(batch, hot):
+            place = np.searchsorted(hashes, window_hashes(np.frombuffer(text, np.uint8), span))
+            covered[i][start : start + len(place)] |= marks[place] | (owners[place] < batch.ids[i])
         rows = [_without(text, windows, span) for text, windows in zip(batch.texts, covered)]
         n_bytes, n_removed, n_spans, kept = zip(*rows) if rows else ((),) * 4
         return pa.table(
@@ -313,6 +356,7 @@ def remove_repeats(
     head: int = HEAD,
     batch_bytes: int = BATCH_BYTES,
     shard_anchors: int = SHARD_ANCHORS,
+    hot_texts: int = HOT_TEXTS,
 ) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) with `kept` the bytes that stay.
 
@@ -328,16 +372,22 @@ def remove_repeats(
     texts = docs.select(F.coalesce("doc_id", F.lit(largest)).alias("id"), utf8(F.col("text")).alias("text"))
     by_batch = texts.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(batches))).groupBy("batch")
     shared = (
-        by_batch.applyInArrow(_suffix_arrays(span, head, shards), "shard long, batch long, heads binary, twice binary")
+        by_batch.applyInArrow(
+            _suffix_arrays(span, head, shards), "shard long, batch long, heads binary, times binary, twice binary"
+        )
         .groupBy("shard")
-        .applyInArrow(_shared_heads, "batch long, heads binary")
+        .applyInArrow(_shared_heads(hot_texts), "batch long, heads binary, hot binary")
     )
     # Texts around anchors take more room than heads, so they go to more shards.
     contexts = by_batch.cogroup(shared.groupBy("batch")).applyInArrow(
         _send_contexts(span, head, 16 * shards), "shard long, batch long, texts binary, lengths binary, owners binary"
     )
     marks = contexts.groupBy("shard").applyInArrow(_compare_windows(span), "batch long, shard long, data binary")
-    answers = shared.select("batch", F.lit(-1).cast("long").alias("shard"), F.col("heads").alias("data")).union(marks)
+    kinds = [
+        F.struct(F.lit(kind).cast("long").alias("shard"), F.col(name).alias("data"))
+        for kind, name in ((-1, "heads"), (-2, "hot"))
+    ]
+    answers = shared.select("batch", F.inline(F.array(*kinds))).union(marks)
     cleaned = by_batch.cogroup(answers.groupBy("batch")).applyInArrow(
         _remove(span, head), "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

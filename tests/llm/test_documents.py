@@ -32,8 +32,8 @@ def documents(spark, texts, sources=("a", "b", None)):
 ODD_TEXTS = [None, "", " \n\t ", "one", "one", "x " * 3000, "é" * 200, "!!! ??? 123"]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeated_passages_match_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, hot_texts", [(1, 1 << 16), (2, 1 << 16), (1, 6)])
+def test_repeated_passages_match_brute_force(spark, seed, hot_texts):
     rng = random.Random(seed)
     pool = ["".join(rng.choice("abcdé ") for _ in range(rng.randint(20, 120))) for _ in range(12)]
     texts = ["".join(rng.choice(pool) for _ in range(rng.randint(0, 5))) for _ in range(60)]
@@ -43,7 +43,7 @@ def test_repeated_passages_match_brute_force(spark, seed):
         data = (text or "").encode()
         for at in range(len(data) - 49):
             first.setdefault(data[at : at + 50], i)
-    found = suffix_index.remove_repeats(documents(spark, texts), batch_bytes=2000, shard_anchors=100)
+    found = suffix_index.remove_repeats(documents(spark, texts), batch_bytes=2000, shard_anchors=100, hot_texts=hot_texts)
     rows = {r.doc_id: r for r in found.collect()}
     assert len(rows) == len(texts)
     for i, text in enumerate(texts):
@@ -58,6 +58,26 @@ def test_repeated_passages_match_brute_force(spark, seed):
         assert bytes(rows[i].kept) == kept
 
 
+def test_texts_around_a_common_line_are_spread(spark, monkeypatch):
+    rng = random.Random(13)
+    line = "".join(rng.choice("abcdefgh ") for _ in range(60))
+    texts = [line + "".join(rng.choice("abcdefgh ") for _ in range(100)) for _ in range(300)]
+    compare = suffix_index._compare_windows
+
+    def limited(span):
+        def run(table):
+            found = compare(span)(table)
+            assert sum(map(len, found.column("data").to_pylist())) < 3000, "one task compares too many windows"
+            return found
+
+        return run
+
+    monkeypatch.setattr(suffix_index, "_compare_windows", limited)
+    found = suffix_index.remove_repeats(documents(spark, texts), batch_bytes=5000, shard_anchors=200, hot_texts=50)
+    assert [r.n_removed for r in found.orderBy("doc_id").collect()][0] == 0
+    assert found.filter("n_removed >= 60").count() == 299
+
+
 def plain_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
