@@ -16,6 +16,7 @@ from meterlake.llm import (
     line_labels,
     mixing,
     packing,
+    phrases,
     pivot_index,
     private_data,
     simhash,
@@ -123,3 +124,8 @@ def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate vectors: links and group of each, and whether it stands for its group."""
     found = pivot_index.near_vectors(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most closely."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
