@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -81,6 +82,14 @@ def anchors(data: np.ndarray, span: int = SPAN, head: int = HEAD) -> tuple[np.nd
     return positions, heads[positions] * _BASE
 
 
+def _find(heads: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each head stands in a sorted array, and whether it is there at all."""
+    if not len(among):
+        return np.zeros(len(heads), np.int64), np.zeros(len(heads), bool)
+    at = np.minimum(np.searchsorted(among, heads), len(among) - 1)
+    return at, among[at] == heads
+
+
 class ArrayFamily:
     """Sorted arrays of heads whose sizes grow geometrically."""
 
@@ -91,8 +100,7 @@ class ArrayFamily:
         """Take in a sorted array without repeats; return its heads that were there before."""
         known = np.zeros(len(heads), bool)
         for level in self.levels:
-            at = np.minimum(np.searchsorted(level, heads), len(level) - 1)
-            known |= level[at] == heads
+            known |= _find(heads, level)[1]
         new = heads[~known]
         while len(new) and self.levels and len(self.levels[-1]) < 2 * len(new):
             new = np.concatenate([self.levels.pop(), new])
@@ -121,9 +129,9 @@ class _Batch:
         self.texts = [np.frombuffer(t, np.uint8) for t in table.column("text").to_pylist()]
         self.span, self.head = span, head
 
-    def anchors(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for i, text in enumerate(self.texts):
-            yield i, *anchors(text, self.span, self.head)
+    @cached_property
+    def anchors(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [anchors(text, self.span, self.head) for text in self.texts]
 
 
 def _suffix_arrays(span: int, head: int, shards: int):
@@ -135,7 +143,7 @@ def _suffix_arrays(span: int, head: int, shards: int):
     def run(table: pa.Table) -> pa.Table:
         batch = table.column("batch")[0].as_py()
         nothing = np.empty(0, np.uint64)
-        found = [heads for _, _, heads in _Batch(table, span, head).anchors()]
+        found = [heads for _, heads in _Batch(table, span, head).anchors]
         heads, times = np.unique(np.concatenate([nothing, *found]), return_counts=True)
         every = np.sort(np.concatenate([nothing, *map(np.unique, found)]))
         twice = np.unique(every[1:][every[1:] == every[:-1]])
@@ -163,13 +171,17 @@ def _shared_heads(hot_texts: int):
         known = np.unique(np.concatenate(shared))
         total = np.zeros(len(known), np.int64)
         for heads, times in zip(arrays, table.column("times").to_pylist()):
-            _, at, own = np.intersect1d(known, heads, assume_unique=True, return_indices=True)
-            total[at] += np.frombuffer(times, np.uint32)[own]
-        columns = {"heads": known[total <= hot_texts], "hot": known[total > hot_texts]}
-        return pa.table({"batch": table.column("batch")} | {
-            name: pa.array([np.intersect1d(h, some, assume_unique=True).tobytes() for h in arrays], pa.binary())
-            for name, some in columns.items()
-        })
+            at, hit = _find(heads, known)
+            total[at[hit]] += np.frombuffer(times, np.uint32)[hit]
+        answers = [[], []]
+        for heads in arrays:
+            at, hit = _find(heads, known)
+            hot = total[at] > hot_texts if len(known) else hit
+            answers[0].append(heads[hit & ~hot].tobytes())
+            answers[1].append(heads[hit & hot].tobytes())
+        return pa.table(dict(
+            batch=table.column("batch"), heads=pa.array(answers[0], pa.binary()), hot=pa.array(answers[1], pa.binary())
+        ))
 
     return run
 
@@ -179,11 +191,10 @@ def _contexts(batch: _Batch, shared: np.ndarray) -> Iterator[tuple[int, int, int
 
     The text holds all windows that contain the head.
     """
-    for i, positions, heads in batch.anchors():
-        if not len(positions):
+    for i, (positions, heads) in enumerate(batch.anchors if len(shared) else []):
+        _, hit = _find(heads, shared)
+        if not hit.any():
             continue
-        at = np.minimum(np.searchsorted(shared, heads), max(len(shared) - 1, 0))
-        hit = shared[at] == heads if len(shared) else np.zeros(len(heads), bool)
         text = batch.texts[i].tobytes()
         before, after = batch.span - batch.head, batch.span
         for position, name in zip(positions[hit].tolist(), heads[hit].tolist()):

@@ -2,8 +2,11 @@
 
 import random
 import re
+import time
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -310,3 +313,23 @@ def test_empty_tables_give_empty_results(spark):
         subword_classifier.score_documents(docs, subword_classifier.fit_subword_model([])),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_shared_heads_take_time_by_their_number_not_by_batches():
+    heads = np.unique(np.random.default_rng(5).integers(0, 1 << 62, 1 << 20, dtype=np.uint64))
+
+    def seconds(batches):
+        parts = [np.sort(np.concatenate([p, heads[:: 1 << 12]])) for p in (heads[i::batches] for i in range(batches))]
+        parts = [np.unique(p) for p in parts]
+        table = pa.table(dict(
+            batch=list(range(batches)),
+            heads=pa.array([p.tobytes() for p in parts], pa.binary()),
+            times=pa.array([np.ones(len(p), np.uint32).tobytes() for p in parts], pa.binary()),
+            twice=pa.array([p.tobytes() for p in parts], pa.binary()),
+        ))
+        start = time.process_time()
+        found = suffix_index._shared_heads(1 << 16)(table)
+        assert all(a == b for a, b in zip(found.column("heads").to_pylist(), table.column("heads").to_pylist()))
+        return time.process_time() - start
+
+    assert seconds(256) < 3 * seconds(32) + 0.2
