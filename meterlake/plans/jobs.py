@@ -166,11 +166,16 @@ def weekly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_null(TripLayers(spark, tables_dir).views())
+    """NULLs in each declared column of the report views, over stored gold tables: the trips are
+    scanned once per gold table, however many views and tests read it."""
+    wh, _ = _refreshed(spark, tables_dir, "not-null")
+    return quality.check_not_null(publish.build_reports(wh))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_unique(TripLayers(spark, tables_dir).views())
+    """Repeated values in each declared key column of the report views, over stored gold tables."""
+    wh, _ = _refreshed(spark, tables_dir, "unique")
+    return quality.check_unique(publish.build_reports(wh))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,6 +417,68 @@ def warehouse_history(spark: SparkSession, tables_dir: str, root: str | None = N
     return spark.createDataFrame(rows, history.VERSIONS)
 
 
+def version_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = "silver",
+    old: int | None = None,
+    new: int | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Rows that one version of a layer gained or lost against another, with the change in copies.
+    Without a `root`, everything is loaded and restated first. By default the last change is shown."""
+    from meterlake.plans import restatement, rollback
+
+    name = SILVER_TABLE if table == "silver" else BRONZE_TABLE
+    if root is None:
+        wh = _loaded(spark, tables_dir, "changes")
+        old = len(wh.ledger_rows(name)) if old is None else old
+        restatement.restate(wh, landing_src.read_trips(spark, tables_dir), landing_src.read_landing(spark, tables_dir))
+    else:
+        wh = Warehouse(spark, root)
+    newest = len(wh.ledger_rows(name))
+    new = newest if new is None else new
+    return rollback.version_changes(wh, name, max(newest - 1, 0) if old is None else old, new)
+
+
+def load_rollback(
+    spark: SparkSession, tables_dir: str, source_file: str = "yellow_tripdata_2024-06.parquet"
+) -> DataFrame:
+    """Load everything, then undo a file's load and all later ones; every table's rows before and after."""
+    from meterlake.plans.maintenance import TABLES
+    from meterlake.plans.rollback import undo_load
+
+    wh = _loaded(spark, tables_dir, "rollback")
+    loads.refresh_gold(wh)
+
+    def rows() -> list[int]:
+        return [commits[-1]["total_rows"] if (commits := wh.ledger_rows(name)) else 0 for name in TABLES]
+
+    before = rows()
+    undo_load(wh, source_file)
+    return spark.createDataFrame(
+        list(zip(TABLES, before, rows())), "table_name string, rows_before bigint, rows_after bigint"
+    )
+
+
+def warehouse_maintenance(
+    spark: SparkSession, tables_dir: str, keep: int = 3, target_bytes: int = 128 << 20
+) -> DataFrame:
+    """Load delivery by delivery with a gold refresh after each, then expire old versions and merge
+    small files; one row per table."""
+    from meterlake.plans.maintenance import UPKEEP_RESULT, maintain
+
+    wh = _warehouse(spark, "maintenance")
+    trips = landing_src.read_trips(spark, tables_dir)
+    landing = landing_src.read_landing(spark, tables_dir)
+    accepted = landing_src.accepted_deliveries(landing).orderBy(*landing_src.arrival_order()).collect()
+    for delivery in accepted:
+        loads.load_bronze(wh, trips, landing.where(F.col("arrival_id") == delivery["arrival_id"]))
+        loads.load_silver(wh)
+        loads.refresh_gold(wh)
+    return spark.createDataFrame(maintain(wh, keep, target_bytes), UPKEEP_RESULT)
+
+
 # ---------------------------------------------------------------- streams
 
 

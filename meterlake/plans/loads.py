@@ -143,7 +143,7 @@ def load_silver(wh: Warehouse, month: str | None = None, months: list[str] | Non
     month whose rows all fail cleaning is still recorded, with 0 rows.
     """
     check_month(month)
-    bronze_ledger = {r["source_file"]: r["added_rows"] for r in wh.ledger_rows(BRONZE_TABLE)}
+    bronze_ledger = {f: r["added_rows"] for f, r in wh.current_copies(BRONZE_TABLE).items()}
     in_silver = set(wh.committed_files(SILVER_TABLE))
     if months is not None:
         names = [file_name_for_month(check_month(m)) for m in months]
@@ -163,7 +163,7 @@ def load_silver(wh: Warehouse, month: str | None = None, months: list[str] | Non
 def load_silver_files(wh: Warehouse, files: list[str]) -> list[FileResult]:
     """Clean and conform the given committed bronze files into silver, in the given
     order, in one job; files already in silver or without rows in bronze are skipped."""
-    bronze_ledger = {r["source_file"]: r["added_rows"] for r in wh.ledger_rows(BRONZE_TABLE)}
+    bronze_ledger = {f: r["added_rows"] for f, r in wh.current_copies(BRONZE_TABLE).items()}
     in_silver = set(wh.committed_files(SILVER_TABLE))
     todo = [f for f in dict.fromkeys(files) if bronze_ledger.get(f) and f not in in_silver]
     if not todo:
@@ -205,7 +205,8 @@ def refresh_gold(
         name, table, stats = item
         previous = wh.ledger_rows(f"gold.{name}")
         version = (previous[-1]["load_id"] if previous else 0) + 1
-        table.write.mode("overwrite").parquet(wh.gold_version_path(name, version))
+        with wh.making(wh.path(f"gold.{name}")):
+            table.write.mode("overwrite").parquet(wh.gold_version_path(name, version))
         return name, int(stats.get["n"]), int(stats.get["t"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -2,23 +2,27 @@
 
 Landed deliveries sit under a landing folder as `arrival_id=<id>/` directories of
 Parquet files with the declared raw schema. A file stream over that folder, with
-progress in a checkpoint, discovers new deliveries in landing order. Each
-micro-batch only names the deliveries it found; the batch then loads every such
-delivery whole (a partition-pruned read of its directory) through the bronze
-checks (schema against the manifest, file name not yet loaded) and cleans the
-new bronze months into silver. A delivery split over several batches, or seen
-again after a restart, is loaded once: its file name is in the ledger by then.
+progress in a checkpoint, discovers new files, in whatever order the storage dates
+them. A micro-batch therefore only tells how many deliveries came in. Which ones load
+follows from the manifest: as many as were found, the earliest arrived first. Each is
+read whole (a partition-pruned read of its directory), passes the bronze checks (schema
+against the manifest, file name not yet loaded) and is cleaned into silver before the
+next. A delivery split over several batches, or seen again after a restart, is loaded
+once: its file name is in the ledger by then.
 """
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterlake.plans.loads import load_bronze, load_silver
-from meterlake.sources.landing import TRIPS, accepted_deliveries
-from meterlake.sources.warehouse import Warehouse
+from meterlake.schemas import BRONZE_TABLE
+from meterlake.sources.landing import TRIPS, accepted_deliveries, arrival_order
+from meterlake.sources.warehouse import Warehouse, path_exists
 from meterlake.streaming.commits import run_available
 
 
@@ -37,27 +41,27 @@ def ingest_landed(
     max_files_per_trigger: int | None = 1,
     silver: bool = True,
 ) -> StreamingQuery:
-    """Load every outstanding landed delivery once; a rerun with nothing new does nothing."""
+    """Load every outstanding landed delivery once, in order of arrival; a rerun with nothing
+    new does nothing."""
     spark = wh.spark
-    # Which delivery of a name loads follows from the manifest alone, not from the order
-    # in which the stream happens to find the files.
-    accepted = {r["arrival_id"] for r in accepted_deliveries(manifest).select("arrival_id").collect()}
+    # One row per delivery. Which delivery of a name loads follows from the manifest alone.
+    waiting = {
+        r["arrival_id"]: r["file_name"]
+        for r in accepted_deliveries(manifest).orderBy(*arrival_order()).collect()
+    }
+
+    def folder(arrival_id: int) -> str:
+        return f"{landing_dir.rstrip('/')}/arrival_id={arrival_id}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Deliveries named by this batch: one row per delivery.
-        ids = [r["arrival_id"] for r in batch.select("arrival_id").distinct().collect() if r["arrival_id"] in accepted]
-        if not ids:
-            return
-        # Read those deliveries whole, listing only their folders (fresh each batch).
-        landed = (
-            spark.read.schema(TRIPS)
-            .option("basePath", landing_dir)
-            .parquet(*[f"{landing_dir.rstrip('/')}/arrival_id={i}" for i in ids])
-        )
-        deliveries = manifest.where(F.col("arrival_id").isin(ids))
-        load_bronze(wh, landed, deliveries)
-        if silver:
-            load_silver(wh)
+        found = {r["arrival_id"] for r in batch.select("arrival_id").distinct().collect()} & waiting.keys()
+        loaded = set(wh.committed_files(BRONZE_TABLE))
+        landed = (i for i, name in waiting.items() if name not in loaded and path_exists(spark, folder(i)))
+        for arrival_id in list(islice(landed, len(found))):
+            rows = spark.read.schema(TRIPS).option("basePath", landing_dir).parquet(folder(arrival_id))
+            load_bronze(wh, rows, manifest.where(F.col("arrival_id") == arrival_id))
+            if silver:
+                load_silver(wh)
 
     return run_available(
         landed_stream(wh, landing_dir, max_files_per_trigger),

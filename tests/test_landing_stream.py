@@ -63,3 +63,17 @@ def test_file_times_do_not_decide_which_copy_loads(spark, small):
     wh = Warehouse(spark, f"{root}/warehouse")
     ingest_landed(wh, f"{root}/landing", manifest)
     assert [r["arrival_id"] for r in wh.deliveries().collect()] == [order[-1]]
+
+
+def test_deliveries_load_in_order_of_arrival(spark, small):
+    """All files land at once, so their times say nothing; March arrived before February."""
+    root = f"{shared_folder(spark)}/landing-test-{uuid.uuid4().hex[:8]}"
+    landing_src.land_deliveries(landing_src.read_trips(spark, small), f"{root}/landing")
+    manifest = landing_src.read_landing(spark, small)
+    wh = Warehouse(spark, f"{root}/warehouse")
+    ingest_landed(wh, f"{root}/landing", manifest)
+    arrived = landing_src.accepted_deliveries(manifest).orderBy("arrived_at", "arrival_id").collect()
+    names = [r["file_name"] for r in arrived]
+    assert names.index("yellow_tripdata_2024-03.parquet") < names.index("yellow_tripdata_2024-02.parquet")
+    for table in (BRONZE_TABLE, SILVER_TABLE):
+        assert wh.committed_files(table) == names

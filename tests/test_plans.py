@@ -54,3 +54,15 @@ def test_month_read_prunes_partitions(spark, small):
     df = wh.read_bronze().where(F.col("_source_file") == "yellow_tripdata_2024-01.parquet")
     plan = plan_text(df)
     assert "PartitionFilters: [" in plan and "_source_file" in plan.split("PartitionFilters: [")[1]
+
+
+def test_view_tests_scan_trips_once_per_gold_table(spark, small, monkeypatch):
+    """The tests read stored gold tables; the trips are scanned only to refresh these."""
+    scans = []
+    write = loads.refresh_gold
+    monkeypatch.setattr(loads, "refresh_gold", lambda *a, **k: scans.append(write(*a, **k)) or scans[-1])
+    for job in (jobs.check_not_null, jobs.check_unique):
+        scans.clear()
+        tests = job(spark, small)
+        assert [len(tables) for tables in scans] == [4]
+        assert not any("taxi_trips" in path for path in tests.inputFiles())
