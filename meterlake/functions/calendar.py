@@ -53,6 +53,16 @@ def weekday_monday0(ts: Column | str) -> Column:
     return F.weekday(_c(ts)).cast("long")
 
 
+def slot_start(ts: Column | str, minutes: int) -> Column:
+    """Start of the wall-clock slot of `minutes` (a divisor of 60) that holds the time.
+
+    `date_trunc` would go through the session time zone and move times in a daylight-saving gap.
+    """
+    c = _c(ts)
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c) % minutes, F.extract(F.lit("SECOND"), c))
+    return c - past
+
+
 def calendar_date(ts: Column | str) -> Column:
     return F.to_date(_c(ts))
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import file_name_for_month
-from meterlake.operators import aggregates, audit, cleaning, history, quality
+from meterlake.operators import aggregates, audit, cleaning, cleanup, demand, history, quality
 from meterlake.operators.conform import time_features
 from meterlake.operators.requests import month_argument_check as _month_argument_check
 from meterlake.plans import loads, publish
@@ -102,6 +102,22 @@ def landing_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def warehouse_cleanup(spark: SparkSession, tables_dir: str, as_of: str = cleanup.AS_OF) -> DataFrame:
+    """Folders that finished runs left in the shared folder, from its listing, with age and size."""
+    return cleanup.run_folders(landing_src.read_table(spark, tables_dir, "shared_files", landing_src.SHARED_FILES), as_of)
+
+
+def monthly_drift(spark: SparkSession, tables_dir: str, alert: float = 0.1) -> DataFrame:
+    """Store a profile of every loaded file, then compare each with all files loaded before it."""
+    from meterlake.operators import drift
+
+    layers = TripLayers(spark, tables_dir)
+    profiles = _review_table(spark, "file-profiles", drift.file_profiles(layers.bronze))
+    accepted = landing_src.accepted_deliveries(layers.landing).orderBy(*landing_src.arrival_order()).collect()
+    order = [(r["file_name"], i) for i, r in enumerate(accepted)]  # one row per file
+    return drift.drift(profiles, spark.createDataFrame(order, "_source_file string, load_id bigint"), alert)
+
+
 # ---------------------------------------------------------------- silver aggregates
 
 
@@ -124,6 +140,8 @@ monthly_summary = _silver_agg(aggregates.monthly_summary)
 trips_by_pickup_zone = _silver_agg(aggregates.trips_by_pickup_zone)
 approx_fare_quantiles_by_hour = _silver_agg(aggregates.approx_fare_quantiles_by_hour)
 approx_distinct_zones_by_day = _silver_agg(aggregates.approx_distinct_zones_by_day)
+next_pickup_wait = _silver_agg(demand.next_pickup_wait)
+zone_demand_forecast = _silver_agg(demand.zone_demand_forecast)
 
 
 # ---------------------------------------------------------------- staging and marts
@@ -417,6 +435,20 @@ def warehouse_history(spark: SparkSession, tables_dir: str, root: str | None = N
     return spark.createDataFrame(rows, history.VERSIONS)
 
 
+def verified_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the deliveries that match the sender's control records; the decision on every delivery."""
+    from meterlake.plans.verified import load_verified
+
+    controls = landing_src.read_table(spark, tables_dir, "delivery_controls", landing_src.CONTROLS)
+    trips, landing = landing_src.read_trips(spark, tables_dir), landing_src.read_landing(spark, tables_dir)
+    rows = load_verified(_warehouse(spark, "verified"), trips, landing, controls)
+    return spark.createDataFrame(
+        rows,
+        "arrival_id bigint, file_name string, declared_rows bigint, found_rows bigint, declared_cents bigint, "
+        "found_cents bigint, decision string",
+    )
+
+
 def version_changes(
     spark: SparkSession,
     tables_dir: str,
@@ -513,6 +545,20 @@ def landing_catch_up_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read_bronze()
 
 
+def zone_demand_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly demand per zone from a stream over silver commits, stopped and restarted midway."""
+    from meterlake.streaming.demand_stream import demand_from_silver_commits, zone_demand
+
+    wh = _warehouse(spark, "demand-stream")
+    trips = landing_src.read_trips(spark, tables_dir)
+    landing = landing_src.read_landing(spark, tables_dir)
+    for part in _split_by_arrival(landing):
+        loads.load_bronze(wh, trips, landing.where(F.col("arrival_id").isin([row["arrival_id"] for row in part])))
+        loads.load_silver(wh)
+        demand_from_silver_commits(wh)
+    return zone_demand(wh)
+
+
 def incremental_gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily summary maintained from silver commits by a stream with per-date state."""
     from meterlake.streaming.gold_stream import DailyGoldState, daily_gold_from_silver_commits

@@ -24,6 +24,8 @@ _NEEDS_LOADS = {
     "peak_hours_as_of_load",
     "loaded_files",
     "warehouse_history",
+    "zone_demand_stream",
+    "load_rollback",
 }
 
 

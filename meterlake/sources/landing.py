@@ -41,6 +41,17 @@ REQUESTS = T.StructType(
     ]
 )
 
+CONTROLS = T.StructType([T.StructField(n, T.LongType()) for n in ("control_id", "arrival_id", "row_count", "total_cents")])
+
+SHARED_FILES = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("byte_size", T.LongType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+    ]
+)
+
 ACCEPTED = "accepted"
 REJECTED_SCHEMA = "rejected_schema"
 DUPLICATE_NAME = "duplicate_name"

@@ -11,7 +11,7 @@ import duckdb
 
 # Audit stamps are taken when a load runs; the reference SQL leaves them NULL.
 OPEN_COLUMNS = {"_ingested_at", "_transformed_at", "_created_at", "committed_at", "committed_utc"}
-TABLES = ("taxi_trips", "landing_files", "load_requests")
+TABLES = ("taxi_trips", "landing_files", "load_requests", "delivery_controls", "shared_files")
 
 
 def duckdb_rows(tables_dir: str, sql: str):
