@@ -10,14 +10,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import combinations
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.tables import labelled_texts, map_rows
+from meterlake.llm.tables import cut_long, labelled_texts, map_rows
 
 BUCKETS = 1 << 15
 NGRAMS = (2, 3)
@@ -46,7 +45,8 @@ def codewords(n: int, seed: int = 11) -> np.ndarray:
     best, distance = None, -1
     for _ in range(200):
         code = random.choice([-1.0, 1.0], (n, length))
-        apart = min((code[a] != code[b]).sum() for a, b in combinations(range(n), 2)) if n < 100 else 0
+        same = code @ code.T - 3 * length * np.eye(n)
+        apart = (length - same.max()) / 2  # places in which the two most alike differ
         if apart > distance and (abs(code.sum(0)) < n).all():
             best, distance = code, apart
     return best
@@ -54,13 +54,13 @@ def codewords(n: int, seed: int = 11) -> np.ndarray:
 
 def grams(word: str) -> list[int]:
     """Hashed character n-grams of a word with marked ends."""
-    marked = f"<{word[:64]}>"
+    marked = f"<{word}>"
     return [crc32(marked[i : i + n].encode()) % BUCKETS for n in NGRAMS for i in range(len(marked) - n + 1)]
 
 
 def _document(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A document's distinct n-grams and the weight of each in the mean over its words."""
-    counts = Counter(text.lower().split())
+    counts = Counter(cut_long(text.lower().split()))
     total, weights = sum(counts.values()), Counter()
     for word, n in counts.items():
         features = grams(word)
@@ -102,7 +102,7 @@ class LanguageModel:
         def predict(text: str | None) -> tuple[str, float, bool]:
             if not text or not self.languages or not any(map(str.isalpha, text)):
                 return UNKNOWN, 0.0, True
-            words = text.lower().split()
+            words = cut_long(text.lower().split())
             total = np.zeros(weights.shape[1])
             for start in range(0, len(words), PART_WORDS):
                 part = words[start : start + PART_WORDS]

@@ -31,6 +31,8 @@ PARTITION_PIECES = 100_000
 POOLED = 8
 # Words a task remembers the ids of.
 CACHE_WORDS = 600_000
+# Longer words are rare and would fill the cache.
+CACHED_BYTES = 64
 
 
 class WordIds(dict):
@@ -58,20 +60,23 @@ class WordIds(dict):
         return self.letters[letter]
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
+        packed = self._ids(word.decode())
+        if len(word) <= CACHED_BYTES:
+            self[word] = packed
+        return packed
+
+    def _ids(self, text: str) -> bytes:
         body = text.rstrip(punctuation)
-        if body.isalpha():
+        # A last letter that becomes a letter and a mark may join the punctuation.
+        if body.isalpha() and (body == text or self.letters.get(body[-1]) or self._letter(body[-1])):
             if len(body) < len(text):
-                self[word] = packed = self[body.encode()] + self[text[len(body) :].encode()]
-                return packed
+                return self[body.encode()] + self[text[len(body) :].encode()]
             spelled = [self.letters.get(c) or self._letter(c) for c in text]
             if all(spelled):
                 ids = [token.id for token in self.model.tokenize("".join(spelled))]
-                self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-                return packed
+                return struct.pack(f"<{len(ids)}I", *ids)
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         if len(self) > CACHE_WORDS:

@@ -78,7 +78,8 @@ def _links(
         likeness[edge] = np.einsum("nd,nd->n", a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
         common = (near[i][:, :, None] == near[j][:, None, :]).any(2)
         smallest = np.where(common, near[i], np.iinfo(near.dtype).max).min(1, initial=np.iinfo(near.dtype).max)
-        good = (likeness >= min_cosine) & (common.sum(1) >= min_shared) & (smallest == pivot)
+        # Vectors with fewer pivots than `min_shared` share all they have.
+        good = (likeness >= min_cosine) & (common.sum(1) >= min(min_shared, near.shape[1])) & (smallest == pivot)
         found.append((i[good], j[good]))
     return tuple(np.concatenate(part) for part in zip(*found))
 
@@ -117,14 +118,19 @@ def _compare_block(min_cosine: float, min_shared: int):
     return run
 
 
-def _describe(pivots: np.ndarray, nearest: int):
-    """Add the nearest pivots to rows of (id, copies, vector)."""
+def _describe(pivots: dict[int, tuple[int, np.ndarray]], nearest: int):
+    """Add the nearest pivots to rows of (id, copies, vector).
+
+    `pivots` has those of every vector length, with the number of the first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                near = nearest_pivots(np.array(batch.column(2).to_pylist(), float), pivots, nearest)
-                yield batch.append_column("near", pa.array(near.tolist(), pa.list_(pa.int32())))
+            lengths = batch.column(2).value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                first, own = pivots[int(length)]
+                some = batch.filter(pa.array(lengths == length))
+                near = first + nearest_pivots(np.array(some.column(2).to_pylist(), float), own, nearest)
+                yield some.append_column("near", pa.array(near.tolist(), pa.list_(pa.int32())))
 
     return run
 
@@ -141,7 +147,7 @@ def near_vectors(
     `n_links` counts the other vectors found with a cosine of `min_cosine` or more, equal
     ones included; the smallest vec_id reachable by links names a component. Equal vectors
     are compared once. Vectors that are null, empty, zero or hold null or non-finite
-    numbers have no links, and neither have those whose length differs from the pivots'.
+    numbers have no links; vectors of different lengths have none with each other.
     A null vec_id has no links either. An empty table gives an empty result.
     """
     rows = vectors.select("vec_id", "embedding")
@@ -155,16 +161,19 @@ def near_vectors(
     distinct = stored(
         usable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    size = distinct.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
+    sizes = {r[0]: r[1] for r in distinct.groupBy(F.size("embedding")).count().collect()}  # by vector length
+    if not sizes:
         return _alone(rows)
-    same = distinct.filter(F.size("embedding") == size["size"])
-    wanted = min(MAX_PIVOTS, 4 * math.isqrt(size["count"]) + nearest)
-    sample = same.orderBy(F.xxhash64("embedding"), "id").limit(wanted).select("embedding").collect()
-    pivots = spread_pivots(_unit(np.array([r[0] for r in sample], float)))
-    min_shared = min(min_shared, len(pivots))
-    described = same.select("id", "copies", F.col("embedding").alias("vector")).mapInArrow(
-        _describe(pivots, nearest), "id long, copies long, vector array<float>, near array<int>"
+    pivots, first = {}, 0
+    for size, number in sorted(sizes.items()):
+        wanted = min(MAX_PIVOTS, 4 * math.isqrt(number) + nearest)
+        same = distinct.filter(F.size("embedding") == size)
+        sample = same.orderBy(F.xxhash64("embedding"), "id").limit(wanted).select("embedding").collect()
+        pivots[size] = first, spread_pivots(_unit(np.array([r[0] for r in sample], float)))
+        first += len(pivots[size][1])
+    kind = dict(rows.dtypes)["embedding"]
+    described = distinct.select("id", "copies", F.col("embedding").alias("vector")).mapInArrow(
+        _describe(pivots, nearest), f"id long, copies long, vector {kind}, near array<int>"
     )
     listed = stored(described, "described-vectors").withColumn("pivot", F.explode("near"))
     lengths = listed.groupBy("pivot").agg(F.count("*").alias("length"))  # at most one row for each pivot

@@ -181,20 +181,31 @@ def near_duplicates(
     has no other. An empty table gives an empty result.
     """
 
+    groups = _groups(docs, key, text, shingle_words, radius)
+    return groups.select(F.col("id").alias(key), "fp", "component_id")
+
+
+def _groups(docs: DataFrame, key: str, text: str, shingle_words: int, radius: int) -> DataFrame:
+    """(id, fp, body, component, component_id): `body` is a hash of the text, `component` the
+    smallest fingerprint of the group."""
+
     def build():
-        return lambda id_, body: (id_, _signed(fingerprint(body, shingle_words)))
+        return lambda id_, body, text: (id_, _signed(fingerprint(text, shingle_words)), body)
 
     kind = dict(docs.dtypes)[key]
-    prints = map_rows(docs.select(key, utf8(F.col(text))), build, f"id {kind}, fp long")
-    prints = stored(prints, "fingerprints")
+    rows = docs.select(key, _body(text), utf8(F.col(text)))
+    prints = stored(map_rows(rows, build, f"id {kind}, fp long, body long"), "fingerprints")
     distinct = stored(prints.groupBy("fp").agg(F.min("id").alias("first")), "distinct-fingerprints")
     linked = distinct.join(
         connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fp"), "fp", "left"
     ).withColumn("component", F.coalesce("component", "fp"))
     named = linked.join(linked.groupBy("component").agg(F.min("first").alias("component_id")), "component")
-    return prints.join(named.select("fp", "component_id"), "fp").select(
-        F.col("id").alias(key), "fp", "component_id"
-    )
+    return prints.join(named.select("fp", "component", "component_id"), "fp")
+
+
+def _body(text: str) -> Column:
+    """A hash that tells texts apart; null is empty."""
+    return F.xxhash64(utf8(F.col(text))).alias("body")
 
 
 def hex_fingerprint(fp: Column) -> Column:
@@ -202,19 +213,25 @@ def hex_fingerprint(fp: Column) -> Column:
     return F.lower(F.lpad(F.hex(fp), 16, "0"))
 
 
-def one_of_each(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
+def one_of_each(
+    docs: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    radius: int = RADIUS,
+) -> DataFrame:
     """`docs` with one row of each group of near-duplicates: the one with the smallest key.
 
-    Rows with the same smallest key stay together only if they are in different
-    groups; among repeated rows of one key, one stays. Rows with a null key stay only
-    if their group has no other key, again one of them.
+    A null key counts as the largest. Every group keeps exactly one row, also where rows of
+    different groups share a key or have none, and where equal rows are repeated.
     """
-    groups = near_duplicates(docs, key, **options)
-    first = groups.filter(F.col(key).eqNullSafe(F.col("component_id")))
-    # One plain join key, so that the documents are shuffled once for both steps.
-    packed = docs.select(_plain_key(docs, key), F.struct("*").alias("doc"))
-    kept = packed.join(first.select(_plain_key(docs, key)), "plain", "left_semi")
-    return kept.dropDuplicates(["plain"]).select("doc.*")
+    groups = _groups(docs, key, text, shingle_words, radius)
+    order = F.struct(F.col("id").isNull().alias("missing"), F.col("id").alias(key), "body")
+    first = groups.groupBy("component").agg(F.min(order).alias("first")).select("first.*")
+    # The documents are shuffled once for both steps.
+    packed = docs.select(_plain_key(docs, key), _body(text), F.struct("*").alias("doc"))
+    kept = packed.join(first.select(_plain_key(first, key), "body"), ["plain", "body"], "left_semi")
+    return kept.dropDuplicates(["plain", "body"]).select("doc.*")
 
 
 def _plain_key(docs: DataFrame, key: str) -> Column:

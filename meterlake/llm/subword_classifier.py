@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.tables import labelled_texts, map_rows, utf8
+from meterlake.llm.tables import cut_long, labelled_texts, map_rows, utf8
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -31,14 +31,14 @@ REPEATED = b"\x00again"
 
 def subwords(word: bytes) -> list[int]:
     """Hashed features of a word: itself and its n-grams, with marked ends."""
-    marked = b"<" + word[:64] + b">"
+    marked = b"<" + word + b">"
     grams = [marked[i : i + n] for n in NGRAMS for i in range(len(marked) - n + 1)]
     return [crc32(word, 1) % BUCKETS, *(crc32(g) % BUCKETS for g in grams)]
 
 
 def words_of(text: bytes) -> tuple[list[bytes], int]:
-    """A text's words, and how many of them equal the word before."""
-    words = text.split()
+    """A text's words, long ones in parts, and how many of them equal the word before."""
+    words = cut_long(text.split())
     return words, sum(map(bytes.__eq__, words, words[1:]))
 
 

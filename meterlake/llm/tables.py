@@ -25,6 +25,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def cut_long(words: list, longest: int = 64) -> list:
+    """Words in order, those of more than `longest` letters or bytes cut into parts of that length.
+
+    Text without spaces is one word to `split`. In parts all of it counts, and caches of words
+    stay bounded in bytes.
+    """
+    if not words or max(map(len, words)) <= longest:
+        return words
+    return [word[i : i + longest] for word in words for i in range(0, len(word), longest)]
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; null counts as empty."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
