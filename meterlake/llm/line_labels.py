@@ -23,6 +23,9 @@ MAX_REPEAT_PERCENT = 50
 MIN_CONTENT_SHARE = 0.5
 # Documents of each label used to fit the line model.
 TRAINING_DOCUMENTS = 1500
+# How often the labels of lines are revised, and what a text's quality adds to their log odds.
+RELABELLINGS = 2
+EVIDENCE = 1.0
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
 _DIGITS = b"0123456789"
@@ -121,8 +124,11 @@ class LineModel:
 def fit_line_model(examples: Iterable[tuple[str, int]], rounds: int = 150, rate: float = 2.0) -> LineModel:
     """Fit the chain by gradient ascent on the likelihood of whole label sequences.
 
-    Each example is a text and its quality, 1 or 0, which all its lines take over as
-    their label. Without examples of both kinds every line counts as content.
+    Each example is a text and its quality, 1 or 0. The labels of its lines are hidden: good texts
+    have some boilerplate and bad ones some prose. They start as the text's quality, and after
+    every fit each line takes the label that its own look suggests, with the text's quality as
+    further evidence. How strongly neighbours agree is thus learned as well. Without examples of
+    both kinds every line counts as content.
     """
     chains = [(label_lines(text.encode())[0], int(label)) for text, label in examples]
     chains = [(f[i : i + 32], y) for f, y in chains for i in range(0, len(f), 32)]
@@ -135,14 +141,18 @@ def fit_line_model(examples: Iterable[tuple[str, int]], rounds: int = 150, rate:
         there[i, : len(f)] = True
         bits[i, : len(f), 0] = 1
         bits[i, : len(f), 1:] = (np.array(f)[:, None] >> np.arange(N_FEATURES)) & 1
-    truth = np.array([y for _, y in chains], float)
+    quality = np.array([y for _, y in chains])[:, None]
+    truth = np.broadcast_to(quality, there.shape).astype(float)
     weights, link = np.zeros(N_FEATURES + 1), 0.0
     total = there.sum()
-    for _ in range(rounds):
-        content, together = _expected(bits @ weights, there, link)
-        weights += rate * (np.einsum("ct,ctf->f", (truth[:, None] - content) * there, bits) / total - 1e-4 * weights)
-        # In the examples all neighbours have equal labels.
-        link += rate * ((there[:, 1:] * (1 - together)).sum() / total - 1e-2 * link)
+    for fit in range(RELABELLINGS + 1):
+        equal = truth[:, 1:] == truth[:, :-1]
+        for _ in range(rounds):
+            content, together = _expected(bits @ weights, there, link)
+            weights += rate * (np.einsum("ct,ctf->f", (truth - content) * there, bits) / total - 1e-4 * weights)
+            if fit:  # at first all neighbours have equal labels, which says nothing
+                link += rate * (((equal - together) * there[:, 1:]).sum() / total - 1e-2 * link)
+        truth = (bits @ weights + np.where(quality == 1, EVIDENCE, -EVIDENCE) >= 0).astype(float)
     patterns = (np.arange(1 << N_FEATURES)[:, None] >> np.arange(N_FEATURES)) & 1
     return LineModel(tuple((weights[0] + patterns @ weights[1:]).tolist()), float(link), 0.0)
 

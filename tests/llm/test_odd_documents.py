@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from meterlake.llm import language_codes, packing, pivot_index, simhash, subword_classifier
+from meterlake.llm import language_codes, line_labels, packing, pivot_index, simhash, subword_classifier
 
 
 def test_ids_are_those_of_the_tokenizer():
@@ -56,3 +56,21 @@ def test_vectors_of_every_length_are_linked(spark):
         likeness = [v @ w / np.linalg.norm(v) / np.linalg.norm(w) if len(v) == len(w) else 0 for w in vectors]
         wanted.append(sum(x >= 0.95 for x in likeness) - 1)
     assert [found[i].n_links for i in range(len(vectors))] == wanted
+
+
+def test_a_menu_inside_prose_is_boilerplate_and_the_prose_is_content():
+    chance = random.Random(8)
+    words = [f"{a}{b}" for a in "bdfglmnprst" for b in ("ar", "en", "ido", "ulat", "ost")]
+
+    def prose(n):
+        return [" ".join(chance.choices(words, k=chance.randint(12, 30))).capitalize() + "." for _ in range(n)]
+
+    def menu(n):
+        return [" ".join(chance.choices(words, k=chance.randint(1, 3))).capitalize() for _ in range(n)]
+
+    good = ["\n".join(prose(3) + menu(chance.choice([0, 4])) + prose(5)) for _ in range(100)]
+    bad = ["\n".join(menu(9) + prose(chance.choice([0, 2])) + menu(9)) for _ in range(100)]
+    model = line_labels.fit_line_model([(t, 1) for t in good] + [(t, 0) for t in bad])
+    mixed = "\n".join(prose(1) + menu(6) + prose(2)).encode()
+    assert model.decode(line_labels.label_lines(mixed)[0]) == [1] + [0] * 6 + [1] * 2
+    assert 0 < model.stay < 5
