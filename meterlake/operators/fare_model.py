@@ -1,8 +1,8 @@
 """Fare estimation from trip features, scored on a held-out month.
 
 A linear model of the metered fare on distance and duration (clipped to a sane
-range so corrupt meter times do not dominate), plus pickup-hour and weekday
-terms. Training is Spark ML's distributed least squares: one pass that
+range so corrupt meter times do not dominate), plus terms for pickup hour,
+weekday, pickup zone and dropoff zone. Training is Spark ML's distributed least squares: one pass that
 aggregates the normal equations across partitions, so the trip rows never
 leave the executors. The baseline predicts the median training fare for every
 trip. Both errors are mean absolute errors over the held-out rows.

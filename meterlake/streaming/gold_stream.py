@@ -1,17 +1,14 @@
 """Maintain the daily gold summary incrementally from silver commits.
 
-Per-date running state is kept as a small Parquet table partitioned by pickup
-date. Its rows are exact partial aggregates per (pickup_date, source file):
-trip count, decimal sums and non-null counts of revenue, fare and distance.
-
-Each micro-batch holds the silver files committed since the previous batch. It
-aggregates those files' rows per (date, file), then rewrites only the date
-partitions the batch touches: their existing partials for other files are kept,
-partials of the batch's files are replaced. Keying partials by file makes a
-replayed batch idempotent, and because partials are exact sums and counts, the
-final summary does not depend on file order or on how files fall into batches.
-Late and early pickups simply add a file's partial to a date that already has
-others.
+The running state is a small Parquet table partitioned by source file. Its rows are exact
+partial aggregates per (pickup_date, source file): trip count, decimal sums and non-null
+counts of revenue, fare and distance.
+
+Each micro-batch holds the silver files committed since the previous batch, and writes the
+daily sums of these files only, each in a folder of its own. A replayed batch replaces exactly
+what it wrote before. Partials are exact sums and counts, so the summary, merged from them when
+it is read, does not depend on file order or on how files fall into batches. Late and early
+pickups simply add a file's partial to a date that already has others.
 """
 
 from __future__ import annotations

@@ -118,3 +118,13 @@ def test_december_file_rolls_the_year(spark):
     )
     kept = clean_and_conform(bronze, F.lit(None).cast("timestamp_ntz")).select("pickup_datetime").collect()
     assert [r[0] for r in kept] == [T(2024, 12, 31, 23, 59, 59)]
+
+
+def test_utc_text_in_hours_that_clocks_repeat_or_skip(spark):
+    from meterlake.operators.history import utc_text
+
+    seconds = [1730611800, 1730615400, 1710037800, 1710055800]  # around the changes of November and March 2024
+    rows = spark.createDataFrame([(s,) for s in seconds], "s long").selectExpr("s", "timestamp_seconds(s) AS at")
+    found = {r[0]: r[1] for r in rows.select("s", utc_text("at")).collect()}
+    utc = dt.timezone.utc
+    assert found == {s: dt.datetime.fromtimestamp(s, utc).strftime("%Y-%m-%d %H:%M:%S") for s in seconds}
