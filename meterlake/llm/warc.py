@@ -1,7 +1,8 @@
 """Web pages as WARC archives: a deterministic sharded writer and a reader.
 
 Pages are range-sorted by id, so each task writes a run of neighbouring ids to files of
-about equal compressed size. A file is written under a temporary name, moved to its final
+about equal compressed size. The borders between runs depend on the pages alone, so the same
+pages always give the same files. A file is written under a temporary name, moved to its final
 one when it is complete, and listed in a manifest that Spark commits last. Readers open only
 what the manifest lists, so a lost or repeated task leaves no trace in the archive.
 """
@@ -16,13 +17,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.llm.tables import utf8
 from meterlake.sources.warehouse import make_dirs
 
 FILE_BYTES = 32 << 20
+# Payload that one task writes; beyond MAX_RANGES tasks each of them writes more.
+RANGE_BYTES = 64 << 20
+MAX_RANGES = 10_000
+_MARKS_PER_RANGE = 16
 MIN_SHARED_BYTES = 100
 RECORD_DATE = "2024-01-01T00:00:00Z"
 _READ_BYTES = 1 << 20
@@ -30,6 +36,10 @@ MANIFEST = "file string, records long, bytes long, sha256 string"
 PAGE = "page_id long, url string, payload binary, digest string, record_type string, refers_to long"
 
 
+def _record_id(name: str, digest: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, name + digest)}>"
+
+
 def record_bytes(
     page_id: int | None,
     url: str | None,
@@ -38,13 +48,17 @@ def record_bytes(
     refers_to: int | None,
     date: str = RECORD_DATE,
 ) -> bytes:
-    """One record as a gzip member of its own. A revisit names its original and has no body."""
+    """One record as a gzip member of its own: an HTTP response with its header.
+
+    A revisit names its original and has the header only.
+    """
     revisit = refers_to is not None
-    body = b"" if revisit else payload
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = http.encode() + (b"" if revisit else payload)
     name = "none" if page_id is None else str(page_id)
     fields = [
         ("WARC-Type", "revisit" if revisit else "response"),
-        ("WARC-Record-ID", f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, name + digest)}>"),
+        ("WARC-Record-ID", _record_id(name, digest)),
         ("WARC-Date", date),
         ("WARC-Page-ID", name),
         ("WARC-Payload-Digest", f"sha256:{digest}"),
@@ -54,15 +68,16 @@ def record_bytes(
         fields.append(("WARC-Target-URI", url.replace("\r", "%0D").replace("\n", "%0A")))
     if revisit:
         fields.append(("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
+        fields.append(("WARC-Refers-To", _record_id(str(refers_to), digest)))
         fields.append(("WARC-Refers-To-Page-ID", str(refers_to)))
-    fields += [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", str(len(body)))]
+    fields += [("Content-Type", "application/http; msgtype=response"), ("Content-Length", str(len(block)))]
     head = "".join(f"{key}: {value}\r\n" for key, value in fields)
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-    return packer.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + body + b"\r\n\r\n") + packer.flush()
+    return packer.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
 def read_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, body) of every record of an archive, one record in memory at a time."""
+    """(headers, payload) of every record of an archive, one record in memory at a time."""
     unpacker, data, parts = zlib.decompressobj(31), source.read(_READ_BYTES), []
     while data:
         parts.append(unpacker.decompress(data))
@@ -70,7 +85,7 @@ def read_records(source) -> Iterator[tuple[dict[str, str], bytes]]:
             head, _, rest = b"".join(parts).partition(b"\r\n\r\n")
             lines = head.decode().split("\r\n")[1:]
             headers = dict(line.split(": ", 1) for line in lines)
-            yield headers, rest[: int(headers["Content-Length"])]
+            yield headers, rest[: int(headers["Content-Length"])].partition(b"\r\n\r\n")[2]
             data, unpacker, parts = unpacker.unused_data, zlib.decompressobj(31), []
         else:
             data = b""
@@ -134,8 +149,36 @@ def _write_partition(folder: str, file_bytes: int):
     return run
 
 
+def _borders(rows: DataFrame, range_bytes: int) -> list[float]:
+    """Ids that cut the pages into ranges of about `range_bytes`, the same for the same pages.
+
+    Pages whose hash is low for their size are marks, some `_MARKS_PER_RANGE` in each range. Only
+    these ids come to the driver, so their number is bounded by `MAX_RANGES`.
+    """
+    sizes = rows.select(F.col("page_id").cast("double").alias("at"), "page_id", F.octet_length("html").alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    step = max(range_bytes, total / MAX_RANGES) / _MARKS_PER_RANGE
+    chance = F.pmod(F.xxhash64("page_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    marks = sizes.filter(F.col("page_id").isNotNull() & (chance < F.col("size") / F.lit(step))).select("at").distinct()
+    return sorted(r["at"] for r in marks.collect())[_MARKS_PER_RANGE::_MARKS_PER_RANGE]
+
+
+def _by_range(rows: DataFrame, borders: list[float]) -> DataFrame:
+    """Send each range of ids to a task of its own; rows without an id go to the first."""
+    if not borders:
+        return rows.repartitionById(1, F.lit(0))
+    infinity = float("inf")
+    cut = Bucketizer(splits=[-infinity, *borders, infinity], inputCol="at", outputCol="range")
+    placed = cut.transform(rows.withColumn("at", F.coalesce(F.col("page_id").cast("double"), F.lit(-infinity))))
+    return placed.repartitionById(len(borders) + 1, F.col("range").cast("int")).drop("at", "range")
+
+
 def write_archive(
-    pages: DataFrame, folder: str, min_shared_bytes: int = MIN_SHARED_BYTES, file_bytes: int = FILE_BYTES
+    pages: DataFrame,
+    folder: str,
+    min_shared_bytes: int = MIN_SHARED_BYTES,
+    file_bytes: int = FILE_BYTES,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Write (page_id, url, html) rows to `folder` and return the manifest, one row a file.
 
@@ -159,7 +202,7 @@ def write_archive(
         .select("page_id", "digest", "original", F.lit(None).cast("string").alias("url"), F.lit(b"").alias("html"))
     )
     every = markers.union(rows.select("page_id", "digest", F.lit(None).cast("long"), "url", "html"))
-    ordered = every.repartitionByRange("page_id").sortWithinPartitions(
+    ordered = _by_range(every, _borders(rows, range_bytes)).sortWithinPartitions(
         "page_id", F.asc_nulls_last("original"), "digest", "url"
     )
     manifest = f"{folder.rstrip('/')}/manifest"

@@ -1,5 +1,6 @@
 """Vector groups and web archives. All vectors and pages are made up for the tests."""
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -67,9 +68,28 @@ def test_archive_round_trip(spark):
 
 
 def test_archives_are_the_same_each_time(spark):
-    pages = spark.createDataFrame([(i, "u", f"page {i} " * 40) for i in range(50)], "page_id long, url string, html string")
-    runs = [warc.write_archive(pages, fresh_root(spark, "archive-test"), file_bytes=900) for _ in range(2)]
-    assert {tuple(r) for r in runs[0].collect()} == {tuple(r) for r in runs[1].collect()}
+    pages = spark.range(20_000).selectExpr("id * id AS page_id", "'u' AS url", "repeat(concat('page ', id), 40) AS html")
+    runs = []
+    for parts in (4, 7):
+        folder = fresh_root(spark, "archive-test")
+        manifest = warc.write_archive(pages.repartition(parts), folder, file_bytes=50_000, range_bytes=1 << 20)
+        runs.append({tuple(r) for r in manifest.collect()})
+    assert runs[0] == runs[1] and sum(r[1] for r in runs[0]) == 20_000
+    ranges = {r[0].split("-")[1] for r in runs[0]}
+    assert 5 <= len(ranges) <= 20 and len(runs[0]) > len(ranges)
+    assert warc.read_archive(manifest, folder).agg({"page_id": "sum"}).first()[0] == sum(i * i for i in range(20_000))
+
+
+def test_records_are_http_responses():
+    page = b"<p>" + b"x" * 200
+    digest = hashlib.sha256(page).hexdigest()
+    first, again = (gzip.decompress(warc.record_bytes(i, "http://example.com/", page, digest, to)) for i, to in ((1, None), (2, 1)))
+    field = lambda record, name: next(v for k, _, v in (line.partition(b": ") for line in record.split(b"\r\n")) if k == name)
+    assert field(again, b"WARC-Refers-To") == field(first, b"WARC-Record-ID") != field(again, b"WARC-Record-ID")
+    for record, body in ((first, page), (again, b"")):
+        block = record.split(b"\r\n\r\n", 1)[1].removesuffix(b"\r\n\r\n")
+        assert len(block) == int(field(record, b"Content-Length")) and block.startswith(b"HTTP/1.1 200 OK\r\n")
+        assert block.split(b"\r\n\r\n", 1)[1] == body
 
 
 def test_empty_archive(spark):
