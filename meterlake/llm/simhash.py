@@ -25,6 +25,8 @@ SHINGLE_WORDS = 3
 RADIUS = 2
 # Fingerprints in one tree; larger buckets are searched as several trees.
 TREE_SIZE = 4096
+# Trees whose members visit another tree in one task; more of them visit a copy of it elsewhere.
+VISITING_TREES = 16
 _CHUNK = 1 << 16
 
 
@@ -108,7 +110,7 @@ def _bucket_links(members: list[int], visitors: list[int], radius: int) -> Itera
 
 
 def _search_buckets(radius: int):
-    """Search sorted (block, value, tree, visits, fp) rows bucket by bucket."""
+    """Search sorted (block, value, tree, part, visits, fp) rows, one part of a tree's visitors at a time."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,23 +149,38 @@ def _blocks(fp: Column, radius: int) -> Column:
     )
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> DataFrame:
-    """Links (a, b) that connect all distinct fingerprints (column fp) within `radius` bits.
+def tree_visits(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """The searches to do: (block, value, tree, part, visits, fp) for every member and visitor of a tree.
 
-    A bucket yields a spanning set of its links, at most one for each member, not all
-    pairs. Buckets beyond `tree_size` are split into several trees; every fingerprint
-    then also visits the trees before its own, in other tasks, so no pair is missed.
+    Buckets beyond `tree_size` are split into several trees; every fingerprint then also
+    visits the trees before its own, so no pair is missed. The visitors of a tree come in
+    parts, each with a copy of the tree, so a part has about `tree_size * (VISITING_TREES + 1)`
+    rows at most, however large the bucket is.
     """
     keyed = fingerprints.select("fp", F.posexplode(_blocks(F.col("fp"), radius)).alias("block", "value"))
     shared = keyed.groupBy("block", "value").count().filter("count > 1")
-    own = F.pmod(F.xxhash64("fp"), F.ceil(F.col("count") / tree_size))
-    visits = (
+    trees = F.ceil(F.col("count") / tree_size)
+    first, last = (F.call_function("div", n, F.lit(VISITING_TREES)) for n in (F.col("own"), F.col("trees") - 1))
+    place = lambda tree, part, visits: F.struct(tree.alias("tree"), part.alias("part"), F.lit(visits).alias("visits"))
+    home = F.transform(F.sequence(first, last), lambda part: place(F.col("own"), part, False))
+    earlier = F.filter(F.sequence(F.lit(0).cast("long"), F.col("own")), lambda tree: tree < F.col("own"))
+    return (
         keyed.join(shared, ["block", "value"])
-        .withColumn("own", own)
-        .withColumn("tree", F.explode(F.sequence(F.lit(0).cast("long"), F.col("own"))))
-        .select("block", "value", "tree", (F.col("tree") != F.col("own")).alias("visits"), "fp")
+        .withColumn("trees", trees)
+        .withColumn("own", F.pmod(F.xxhash64("fp"), F.col("trees")))
+        .withColumn("at", F.explode(F.concat(home, F.transform(earlier, lambda tree: place(tree, first, True)))))
+        .select("block", "value", "at.tree", "at.part", "at.visits", "fp")
     )
-    buckets = visits.repartition("block", "value", "tree").sortWithinPartitions("block", "value", "tree")
+
+
+def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, tree_size: int = TREE_SIZE) -> DataFrame:
+    """Links (a, b) that connect all distinct fingerprints (column fp) within `radius` bits.
+
+    A tree and a part of its visitors yield a spanning set of their links, at most one for
+    each fingerprint, not all pairs.
+    """
+    task = ["block", "value", "tree", "part"]
+    buckets = tree_visits(fingerprints, radius, tree_size).repartition(*task).sortWithinPartitions(*task)
     return buckets.mapInArrow(_search_buckets(radius), "a long, b long")
 
 

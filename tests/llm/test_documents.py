@@ -118,7 +118,13 @@ def test_large_buckets_are_split_without_losing_links(spark):
         links = simhash.fingerprint_links(frame, tree_size=tree_size)
         return {tuple(r) for r in simhash.connected_components(links).collect()}
 
-    assert groups(8) == groups(10_000)
+    assert groups(4) == groups(8) == groups(10_000)
+
+
+def test_no_search_holds_a_whole_bucket(spark):
+    frame = spark.range(20_000).withColumnRenamed("id", "fp")  # the upper two blocks of bits are all equal
+    sizes = simhash.tree_visits(frame, 2, 50).groupBy("block", "value", "tree", "part").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 1.5 * 50 * (simhash.VISITING_TREES + 1)
 
 
 def test_exact_private_data_matches_the_patterns():
