@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import file_name_for_month
-from meterlake.operators import aggregates, audit, cleaning, cleanup, demand, history, quality
+from meterlake.operators import aggregates, audit, circulation, cleaning, cleanup, demand, history, quality
 from meterlake.operators.conform import time_features
 from meterlake.operators.requests import month_argument_check as _month_argument_check
 from meterlake.plans import loads, publish
 from meterlake.plans.layers import TripLayers
 from meterlake.schemas import BRONZE_TABLE, SILVER_TABLE
 from meterlake.sources import landing as landing_src
-from meterlake.sources.warehouse import Warehouse, fresh_root
+from meterlake.sources.warehouse import Warehouse, fresh_root, stored
 
 # ---------------------------------------------------------------- row layers
 
@@ -39,19 +39,12 @@ def valid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the raw trips that cleaning drops to a quarantine table, with the rules each fails."""
-    return _review_table(spark, "rejected-trips", cleaning.cleaning_rejects(TripLayers(spark, tables_dir).bronze))
+    return stored(cleaning.cleaning_rejects(TripLayers(spark, tables_dir).bronze), "rejected-trips")
 
 
 def fare_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write trips with an unusual fare per mile for their hour to a review table."""
-    return _review_table(spark, "fare-outliers", aggregates.fare_outliers(TripLayers(spark, tables_dir).silver))
-
-
-def _review_table(spark: SparkSession, label: str, rows: DataFrame) -> DataFrame:
-    """Store rows for a later review and return what the table holds."""
-    path = fresh_root(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return stored(aggregates.fare_outliers(TripLayers(spark, tables_dir).silver), "fare-outliers")
 
 
 def trip_time_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,7 +105,7 @@ def monthly_drift(spark: SparkSession, tables_dir: str, alert: float = 0.1) -> D
     from meterlake.operators import drift
 
     layers = TripLayers(spark, tables_dir)
-    profiles = _review_table(spark, "file-profiles", drift.file_profiles(layers.bronze))
+    profiles = stored(drift.file_profiles(layers.bronze), "file-profiles")
     accepted = landing_src.accepted_deliveries(layers.landing).orderBy(*landing_src.arrival_order()).collect()
     order = [(r["file_name"], i) for i, r in enumerate(accepted)]  # one row per file
     return drift.drift(profiles, spark.createDataFrame(order, "_source_file string, load_id bigint"), alert)
@@ -142,6 +135,7 @@ approx_fare_quantiles_by_hour = _silver_agg(aggregates.approx_fare_quantiles_by_
 approx_distinct_zones_by_day = _silver_agg(aggregates.approx_distinct_zones_by_day)
 next_pickup_wait = _silver_agg(demand.next_pickup_wait)
 zone_demand_forecast = _silver_agg(demand.zone_demand_forecast)
+zone_cab_shares = _silver_agg(circulation.zone_cab_shares)
 
 
 # ---------------------------------------------------------------- staging and marts

@@ -77,6 +77,13 @@ def fresh_root(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/meterlake-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new folder under the shared folder and return what it holds."""
+    path = fresh_root(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
