@@ -1,6 +1,7 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-A bounded sample of vectors serves as pivots. Every vector is described by its nearest
+A sample of vectors serves as pivots; it grows with the root of their number, and so do the
+lists, which keeps both searches in balance at every size. Every vector is described by its nearest
 pivots in order, and inverted lists hold the vectors of each pivot. Two vectors that share
 enough pivots are candidates, and their exact cosine decides whether they are linked.
 """
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,8 @@ MIN_COSINE = 0.95
 # Nearest pivots that describe a vector, and how many of them candidates share.
 NEAREST = 8
 MIN_SHARED = 2
-# Pivots grow with the root of the number of vectors, up to this many.
-MAX_PIVOTS = 8192
+# Pivots for each root of the number of vectors.
+PIVOTS_PER_ROOT = 4
 # Pivots at least this close to another are left out, so that near copies agree on their nearest ones.
 PIVOT_COSINE = 0.9
 # Vectors of a list that are compared in one block; longer lists are split.
@@ -33,6 +35,17 @@ VISITING_BLOCKS = 8
 _ROWS = 256
 
 
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as rows."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def _vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors as rows, scaled by powers of two so that no square overflows or vanishes."""
+    vectors = _matrix(lists).astype(float)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -40,20 +53,30 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def spread_pivots(sample: np.ndarray, closest: float = PIVOT_COSINE) -> np.ndarray:
     """The sampled unit vectors in order, without those too close to one that was kept."""
     kept, n = np.empty_like(sample), 0
-    for vector in sample:
-        if not n or (kept[:n] @ vector).max() < closest:
-            kept[n] = vector
-            n += 1
+    for start in range(0, len(sample), _ROWS):
+        some = sample[start : start + _ROWS]
+        some = some[(some @ kept[:n].T).max(1, initial=-1) < closest]
+        close = some @ some.T >= closest
+        chosen: list[int] = []
+        for i in range(len(some)):
+            if not close[i, chosen].any():
+                chosen.append(i)
+        kept[n : n + len(chosen)] = some[chosen]
+        n += len(chosen)
     return kept[:n]
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, nearest: int = NEAREST) -> np.ndarray:
     """Each vector's nearest pivots by cosine, the closest first."""
     nearest = min(nearest, len(pivots))
-    likeness = _unit(vectors) @ pivots.T
-    some = np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest]
-    order = np.argsort(-np.take_along_axis(likeness, some, 1), axis=1, kind="stable")
-    return np.take_along_axis(some, order, 1)
+    units = _unit(vectors).astype(pivots.dtype)
+    found = np.empty((len(units), nearest), np.int32)
+    for start in range(0, len(units), _ROWS):
+        likeness = units[start : start + _ROWS] @ pivots.T
+        some = np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest]
+        order = np.argsort(-np.take_along_axis(likeness, some, 1), axis=1, kind="stable")
+        found[start : start + _ROWS] = np.take_along_axis(some, order, 1)
+    return found
 
 
 def _links(
@@ -103,8 +126,7 @@ def _compare_block(min_cosine: float, min_shared: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("visits", "ascending"), ("id", "ascending")])
         ids, copies = table.column("id").to_numpy(), table.column("copies").to_numpy()
-        vectors = np.array(table.column("vector").to_pylist(), float)
-        near = np.array(table.column("near").to_pylist(), np.int32)
+        vectors, near = _vectors(table.column("vector")), _matrix(table.column("near"))
         members = len(ids) - sum(table.column("visits").to_pylist())
         pivot = table.column("pivot")[0].as_py()
         home = table.column("home")[0].as_py()
@@ -129,7 +151,7 @@ def _describe(pivots: dict[int, tuple[int, np.ndarray]], nearest: int):
             for length in np.unique(lengths):
                 first, own = pivots[int(length)]
                 some = batch.filter(pa.array(lengths == length))
-                near = first + nearest_pivots(np.array(some.column(2).to_pylist(), float), own, nearest)
+                near = first + nearest_pivots(_vectors(some.column(2)), own, nearest)
                 yield some.append_column("near", pa.array(near.tolist(), pa.list_(pa.int32())))
 
     return run
@@ -166,10 +188,10 @@ def near_vectors(
         return _alone(rows)
     pivots, first = {}, 0
     for size, number in sorted(sizes.items()):
-        wanted = min(MAX_PIVOTS, 4 * math.isqrt(number) + nearest)
+        wanted = PIVOTS_PER_ROOT * math.isqrt(number) + nearest
         same = distinct.filter(F.size("embedding") == size)
-        sample = same.orderBy(F.xxhash64("embedding"), "id").limit(wanted).select("embedding").collect()
-        pivots[size] = first, spread_pivots(_unit(np.array([r[0] for r in sample], float)))
+        sample = same.orderBy(F.xxhash64("embedding"), "id").limit(wanted).select("embedding").toArrow()
+        pivots[size] = first, spread_pivots(_unit(_vectors(sample.column(0))).astype(np.float32))
         first += len(pivots[size][1])
     kind = dict(rows.dtypes)["embedding"]
     described = distinct.select("id", "copies", F.col("embedding").alias("vector")).mapInArrow(

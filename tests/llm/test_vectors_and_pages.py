@@ -46,6 +46,23 @@ def test_a_large_group_of_near_copies_keeps_its_links(spark):
     assert {rows[i].component_id for i in range(1000)} == {0}
 
 
+def test_vectors_of_any_magnitude_are_compared(spark):
+    rows = [(i, [scale * x for x in (3.0, 4.0, 1.0)]) for i, scale in enumerate((1.0, 1e200, 1e-200, -1e200))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in pivot_index.near_vectors(frame).collect()}
+    assert found == {0: (2, 0), 1: (2, 0), 2: (2, 0), 3: (0, 3)}
+
+
+def test_pivots_are_spread_like_one_by_one():
+    sample = np.random.default_rng(3).normal(size=(1500, 4))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    kept: list[np.ndarray] = []
+    for vector in sample:
+        if all(vector @ other < 0.9 for other in kept):
+            kept.append(vector)
+    assert np.array_equal(pivot_index.spread_pivots(sample, 0.9), np.array(kept))
+
+
 def test_archive_round_trip(spark):
     long, short = "<p>" + "é" * 200, "<p>short"
     html = [long, short, None, "", short, long, "x" * 5000, long, "a\r\n\r\nb" * 30, "y" * 100, "y" * 100, "z" * 99, "z" * 99]
