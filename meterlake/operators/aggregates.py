@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.calendar import month_of_file
-from meterlake.functions.exact import avg2, share2, sum2
+from meterlake.functions.exact import avg2, cents, half_up_div, share2, sum2
 from meterlake.functions.labels import payment_label, time_period, vendor_name
 from meterlake.schemas import SOURCE_FILE
 
@@ -240,3 +240,62 @@ def daily_vendor_share(silver: DataFrame) -> DataFrame:
     per_day = silver.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "vendor_name").agg(_trips())
     day_total = F.sum("total_trips").over(Window.partitionBy("pickup_date"))
     return per_day.withColumn("share_of_day_pct", share2(F.col("total_trips"), day_total))
+
+
+def revenue_with_subtotals(silver: DataFrame) -> DataFrame:
+    """Trips, revenue and means per month, vendor and payment label, with every subtotal.
+
+    `grouped_by` names the columns that a row is about, comma-joined; the others are NULL
+    and the grand total's is empty. Trips are read and grouped once. The eight groupings
+    then add up whole cents and counts of those few groups, so means stay exact.
+    """
+    keys = ["month", "vendor_name", "payment_type"]
+    amounts = {"revenue": "total_amount", "fare": "fare_amount", "tip": "tip_amount"}
+    groups = silver.groupBy(SOURCE_FILE, "vendor_name", "payment_type").agg(
+        _trips(),
+        *[F.sum(cents(column)).alias(name) for name, column in amounts.items()],
+        *[F.count(cents(column)).alias(f"n_{name}") for name, column in amounts.items()],
+    )
+
+    def mean(name: str):
+        return (half_up_div(F.sum(name), F.sum(f"n_{name}")) / 100).cast("double")
+
+    return (
+        groups.withColumn("month", month_of_file(SOURCE_FILE))
+        .cube(*keys)
+        .agg(
+            F.concat_ws(",", *[F.when(F.grouping(key) == 0, F.lit(key)) for key in keys]).alias("grouped_by"),
+            F.sum("total_trips").alias("total_trips"),
+            (F.sum("revenue") / 100).cast("double").alias("total_revenue"),
+            mean("fare").alias("avg_fare"),
+            mean("tip").alias("avg_tip"),
+        )
+        .select("grouped_by", *keys, "total_trips", "total_revenue", "avg_fare", "avg_tip")
+    )
+
+
+def busiest_routes_by_hour(silver: DataFrame, k: int = 10, tracked: int = 8192) -> DataFrame:
+    """The `k` most frequent routes of each pickup hour, from a mergeable sketch.
+
+    A task's memory for an hour is bounded by `tracked`, however many routes there are. While
+    an hour has at most so many routes, counts are exact; beyond it they are off by at most
+    3.5 / `tracked` of the hour's trips. Trips without a zone don't count. Equal counts rank
+    by zone; if they stand at the last place, any of these routes may take it.
+    """
+    route = F.shiftleft(F.col("pickup_location_id").cast("long"), 32) + F.col("dropoff_location_id")
+    found = (
+        silver.where(route.isNotNull())
+        .groupBy("pickup_hour")
+        .agg(F.call_function("approx_top_k", route, F.lit(k), F.lit(tracked)).alias("routes"))
+    )
+    ordered = F.array_sort(
+        F.transform("routes", lambda r: F.struct((-r["count"]).alias("count"), r["item"].alias("item")))
+    )
+    dropoff = F.shiftright(F.shiftleft("route.item", 32), 32)
+    return found.select("pickup_hour", F.posexplode(ordered).alias("place", "route")).select(
+        "pickup_hour",
+        (F.col("place") + 1).alias("rank"),
+        F.shiftright(F.col("route.item") - dropoff, 32).cast("int").alias("pickup_location_id"),
+        dropoff.cast("int").alias("dropoff_location_id"),
+        (-F.col("route.count")).alias("trips"),
+    )

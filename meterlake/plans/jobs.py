@@ -597,3 +597,13 @@ def trips_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_vendor_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vendor's share of every day's trips over all of silver."""
     return aggregates.daily_vendor_share(TripLayers(spark, tables_dir).silver)
+
+
+def revenue_with_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per month, vendor and payment label with all subtotals over all of silver."""
+    return aggregates.revenue_with_subtotals(TripLayers(spark, tables_dir).silver)
+
+
+def busiest_routes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent routes of each pickup hour over all of silver."""
+    return aggregates.busiest_routes_by_hour(TripLayers(spark, tables_dir).silver)

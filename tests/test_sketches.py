@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from meterlake.operators.aggregates import busiest_routes_by_hour
 from meterlake.plans import jobs
 
 
@@ -38,6 +39,32 @@ def test_distinct_zone_estimates_are_within_five_percent(spark, small):
         assert r["pickup_zones"] <= r["total_trips"] and r["dropoff_zones"] <= r["total_trips"]
 
 
+def test_busiest_routes_are_exact_while_all_fit(spark, small):
+    route = ["pickup_hour", "pickup_location_id", "dropoff_location_id"]
+    exact = {tuple(r)[:3]: r[3] for r in jobs.silver_trips(spark, small).groupBy(*route).count().collect()}
+    hours: dict = {}
+    for r in jobs.busiest_routes_by_hour(spark, small).orderBy("pickup_hour", "rank").collect():
+        assert exact[r.pickup_hour, r.pickup_location_id, r.dropoff_location_id] == r.trips
+        hours.setdefault(r.pickup_hour, []).append((r.rank, r.trips))
+    assert set(hours) == {hour for hour, *_ in exact}
+    for hour, found in hours.items():
+        most = sorted((n for (h, *_), n in exact.items() if h == hour), reverse=True)[:10]
+        assert found == list(enumerate(most, 1))
+
+
+def test_busiest_routes_keep_their_error_bound(spark):
+    # Made up: three busy routes among 20,000 that occur once, and trips without a zone.
+    rare = spark.range(20_000).selectExpr("id % 200 + 10", "id div 200 + 10")
+    busy = spark.range(6_000).selectExpr("CASE WHEN id < 3000 THEN 1 WHEN id < 5000 THEN 2 ELSE 3 END", "7")
+    odd = spark.range(9_000).selectExpr("CAST(NULL AS BIGINT)", "7")
+    trips = rare.union(busy).union(odd).toDF("pickup_location_id", "dropoff_location_id").repartition(5)
+    trips = trips.withColumn("pickup_hour", F.lit(8))
+    found = busiest_routes_by_hour(trips, k=3, tracked=512).orderBy("rank").collect()
+    assert [(r.pickup_location_id, r.dropoff_location_id) for r in found] == [(1, 7), (2, 7), (3, 7)]
+    assert all(abs(r.trips - n) <= 3.5 / 512 * 26_000 for r, n in zip(found, (3000, 2000, 1000)))
+    assert busiest_routes_by_hour(trips.limit(0)).count() == 0
+
+
 def test_fare_model_halves_the_baseline_error(spark, small):
     row = jobs.fare_estimate_model(spark, small).first()
     silver = jobs.silver_trips(spark, small)
