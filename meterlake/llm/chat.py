@@ -5,9 +5,10 @@ turn stands in the output is found by rendering the conversation again with each
 and comparing the two outputs. What both start with was there before; the rest belongs to the
 new turn. A template that changes earlier turns when a later one comes shows the same way.
 
-The turns of a conversation pass in order through one task, a batch at a time, so memory does not
-grow with their number. To keep the work linear too, the rendered prefix starts anew after
-WINDOW turns, with the last of them as context. Conversations up to that length are rendered whole.
+The turns of a conversation pass in order through one task, and each is rendered after all turns
+before it, as a template may look at any of them. `turn_template` writes every turn without looking
+at the others, so there the rendered prefix starts anew after WINDOW turns. That gives the same text,
+while work and memory don't grow with the length of a conversation.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def locate_turn(template: Template, before: Turns, output: str, turn: tuple[str,
     return Span(kept, full[kept:], max(head - kept, 0), max(len(full) - tail - kept, 0))
 
 
-def _formatted(template: Template, learned: frozenset[str], window: int):
+def _formatted(template: Template, learned: frozenset[str], window: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversation, before, output, length = object(), [], "", 0
         for batch in batches:
@@ -113,7 +114,7 @@ def format_turns(
     turns: DataFrame,
     template: Template = turn_template,
     learned: tuple[str, ...] = LEARNED,
-    window: int = WINDOW,
+    window: int | None = None,
 ) -> DataFrame:
     """One row for each turn with what it adds to its conversation's training text.
 
@@ -123,10 +124,17 @@ def format_turns(
     `loss_start` and `loss_end`, the learned characters of the piece, equal if there are none.
     Pieces of a conversation stand together and in order, so joining them gives its text.
 
+    Every turn is rendered after the whole conversation before it, so work grows with the square of a
+    conversation's length. For a template that looks no further back than one turn, give a `window`:
+    the rendered prefix then starts anew after so many turns, with the last of them as context.
+    `turn_template` has one by default.
+
     Only roles in `learned` are learned. Turns with equal numbers are ordered by role and text,
     null numbers come first. A null role or text is empty. Null ids form one conversation. An
     empty table gives an empty result.
     """
+    if window is None and template is turn_template:
+        window = WINDOW
     rows = turns.select("conv_id", "role", "text", "turn")
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     return ordered.mapInArrow(

@@ -53,6 +53,16 @@ def test_pieces_join_to_the_template_output(spark):
         assert text[r.position + r.loss_start : r.position + r.loss_end] == (said if role == "assistant" else "")
 
 
+def test_templates_may_look_at_all_earlier_turns(spark):
+    def numbered(turns):
+        return "".join(f"{i}/{turns[0][1]}: {text}\n" for i, (_, text) in enumerate(turns))
+
+    turns = [(1, i, ("user", "assistant")[i % 2], f"text {i}") for i in range(3 * chat.WINDOW)]
+    rows = chat.format_turns(frame(spark, turns), numbered).orderBy("turn").collect()
+    assert "".join(r.piece for r in rows) == numbered([(r, t) for *_, r, t in turns])
+    assert not any(r.rewrites for r in rows)
+
+
 def test_templates_that_rewrite_history_are_found(spark):
     def forgetful(turns):  # earlier replies are dropped once the user goes on
         return "".join(f"{r}:{t if r == 'user' or i > len(turns) - 2 else ''};" for i, (r, t) in enumerate(turns))
