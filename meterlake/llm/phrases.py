@@ -5,9 +5,10 @@ CHUNK_WORDS. Equal passages are thus cut alike wherever they stand, and collapse
 entry with the number of times it was parsed. Neighbouring chunks share the words at the cut, so
 every phrase lies whole in a chunk; where it lies in two, the later one counts it.
 
-Phrases are then counted inside the distinct chunks, weighted. Longer phrases are counted only where
-all shorter ones in them are frequent enough, which a bit filter of fixed size tells. It may let a
-rare one pass, which costs a row and no more, as the counts themselves are exact.
+Phrases are then counted inside the distinct chunks, weighted. Hashes are counted first, length by
+length: longer phrases only where all shorter ones in them are frequent enough, which a bit filter of
+fixed size tells. Texts are made and counted only for phrases that pass the filters of all lengths. A
+filter may let a rare one pass, which costs a row and no more, as the texts' counts are exact.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ COVERED = 80  # percent of a phrase's occurrences within one longer phrase that
 TOP = 2000
 FILTER_BITS = 1 << 27
 BATCH_BYTES = 16 << 20
-_BUCKET = 15  # bits in one bitmap, as a power of two: the size that Spark's bitmap functions have
+RANGE_BITS = 1 << 17  # bits of the filter that one group of hashes fills
+HELD_HASHES = 4 << 20  # counted hashes that a task holds before it passes them on
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(
@@ -139,101 +141,161 @@ def parse_documents(docs: DataFrame, every: int = CHUNK_WORDS) -> DataFrame:
     return parsed.groupBy("lang", "chunk", "last").agg(F.count("*").alias("times"))
 
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks with their words as numbers, many in one row, so that texts are split only once."""
+    for language, table in _gathered(batches, BATCH_BYTES):
+        words = Words(b"\n".join(table.column(1).to_pylist()) + b"\n", xxhash.xxh32_intdigest(language))
+        sizes = np.bincount(words.line).astype(np.int32)
+        last, times = table.column(2).to_numpy(), table.column(3).to_numpy()
+        # The words at a cut belong to the next chunk.
+        total = (times * (sizes - np.where(last, 0, OVERLAP))).sum()
+        vocabulary = b" ".join(words.vocabulary)
+        arrays = (words.hashes, words.codes.astype(np.int32), sizes, last, times)
+        yield pa.RecordBatch.from_pydict(
+            dict(zip(ENCODED.names, ([x] for x in (language, int(total), vocabulary, *(a.tobytes() for a in arrays))))),
+            schema=ENCODED,
+        )
+
+
+ENCODED = pa.schema(
+    [("lang", pa.string()), ("n", pa.int64())]
+    + [(name, pa.binary()) for name in ("vocabulary", "hashes", "codes", "sizes", "last", "times")]
+)
+
+
 class _Phrases:
-    """Phrases in the chunks of one language by length, each counted where it is owned."""
-
-    def __init__(self, language: str, table: pa.Table):
-        lines = b"\n".join(table.column(1).to_pylist()) + b"\n"
-        self.words = Words(lines, xxhash.xxh32_intdigest(language))
-        last = table.column(2).to_numpy()
-        self.times = table.column(3).to_numpy()
-        words = self.words
+    """Phrases in the chunks of one encoded row, each counted where it is owned."""
+
+    def __init__(self, hashes: bytes, codes: bytes, sizes: bytes, last: bytes, times: bytes):
+        self.codes = np.frombuffer(codes, np.int32)
+        self.words = np.frombuffer(hashes, np.uint64)[self.codes]
+        size = np.frombuffer(sizes, np.int32)
+        # Words from here to the end of the chunk, this one included.
+        self.left = np.repeat(np.cumsum(size), size) - np.arange(len(self.codes))
         # The words at a cut belong to the next chunk, so phrases that start there are left to it.
-        self.owned = last[words.line] | (words.left > OVERLAP)
-        self.hashes = words.hashes[words.codes]
-        self.codes = words.codes
-        self.length = 1
-
-    def lengthen(self, passing: np.ndarray) -> None:
-        """Go on to phrases with one more word, of which both shorter parts are `passing`."""
-        n, k = len(self.codes), self.length
-        follows = self.words.left > k
-        follows[: n - 1] &= passing[: n - 1] & passing[1:]
-        self.follows = follows
-        at = np.flatnonzero(follows)
-        codes = np.full(n, -1, np.int64)
-        # Exact numbers for the longer phrases: the shorter one's number and the next word's.
-        pairs = self.codes[at] * len(self.words.vocabulary) + self.words.codes[at + k]
-        codes[at] = np.unique(pairs, return_inverse=True)[1]
-        hashes = np.zeros(n, np.uint64)
-        hashes[at] = _mixed(self.hashes[at], self.words.hashes[self.words.codes[at + k]])
-        self.codes, self.hashes, self.length = codes, hashes, k + 1
-
-    def counted(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(a place of each distinct phrase, its occurrences) among the chosen places."""
-        at = np.flatnonzero(chosen & self.owned)
-        _, first, which = np.unique(self.codes[at], return_index=True, return_inverse=True)
-        counts = np.zeros(len(first), np.int64)
-        np.add.at(counts, which, self.times[self.words.line[at]])
-        return at[first], counts
-
-    def texts(self, at: np.ndarray) -> list[bytes]:
-        ends = self.words.ends[at + self.length - 1]
-        return [self.words.lines[start:end] for start, end in zip(self.words.starts[at].tolist(), ends.tolist())]
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes % np.uint64(8 * len(bits))
-    return (bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _filter(frequent: DataFrame, bits: int) -> np.ndarray:
-    """The hashes of a table as a bit filter of fixed size, whatever their number."""
-    place = F.pmod(F.col("place"), F.lit(bits))
-    rows = frequent.groupBy(F.shiftright(place, _BUCKET).alias("bucket")).agg(
-        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << _BUCKET) - 1))).alias("ids")
-    )
-    found = np.zeros(bits // 8, np.uint8)
-    for row in rows.toLocalIterator():  # at most `bits` / 32,768 rows of 4 KB
-        found[row.bucket << _BUCKET - 3 : (row.bucket + 1) << _BUCKET - 3] = np.frombuffer(row.ids, np.uint8)
-    return found
+        self.owned = np.repeat(np.frombuffer(last, bool), size) | (self.left > OVERLAP)
+        self.times = np.repeat(np.frombuffer(times, np.int64), size)
+
+    def by_length(self, longest: int, filters: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(starts, hashes) of the phrases of 1, 2, ... words that pass the filter of their length, if
+        there is one, and so do all shorter ones in them."""
+        starts, hashes = np.arange(len(self.codes)), self.words
+        for length in range(1, longest + 1):
+            if length > 1:
+                passing = np.zeros(len(self.codes) + 1, bool)
+                passing[starts] = True
+                longer = (self.left[starts] >= length) & passing[starts + 1]
+                starts = starts[longer]
+                hashes = _mixed(hashes[longer], self.words[starts + length - 1])
+            if length <= len(filters):
+                passed = _passes(filters[length - 1].value, hashes)
+                starts, hashes = starts[passed], hashes[passed]
+            yield starts, hashes
+
+
+def _summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, the sum of their times, and a place where each stands."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else order
+    return keys[first], np.add.reduceat(times[order], first) if len(keys) else times, order[first]
+
+
+def _counted_once(hashes: np.ndarray, times: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes with their times, summed. Those of chunks parsed once need no more than a sort, so they come apart."""
+    once = np.sort(hashes[times == 1])
+    first = np.flatnonzero(np.append(True, once[1:] != once[:-1])) if len(once) else np.zeros(0, np.int64)
+    yield once[first], np.diff(np.append(first, len(once)))
+    yield _summed(hashes[times != 1], times[times != 1])[:2]
+
+
+def _slot(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The bit of each hash in a filter of `bits` bits, a power of two. Keeps the order of the hashes."""
+    return (hashes >> np.uint64(65 - bits.bit_length())).astype(np.int64)
+
+
+def _passes(filtered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = _slot(hashes, 8 * len(filtered))
+    return (filtered[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
+def _count_hashes(length: int, filters: list, min_count: int, ranges: int):
+    """Count the hashes of phrases of `length` words. A row holds many, all of one range of hashes."""
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, times, _ = _summed(*map(np.concatenate, zip(*held)))
+        times = np.minimum(times, min_count).astype(np.int32)  # more makes no difference
+        edges = np.searchsorted(_slot(hashes, ranges), np.arange(ranges + 1)) if ranges > 1 else [0, len(hashes)]
+        found = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array([i for i, _, _ in found], pa.int32()),
+                pa.array([hashes[a:b].tobytes() for _, a, b in found], pa.binary()),
+                pa.array([times[a:b].tobytes() for _, a, b in found], pa.binary()),
+            ],
+            names=["part", "hashes", "times"],
+        )
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                phrases = _Phrases(*row)
+                *_, (starts, hashes) = phrases.by_length(length, filters)
+                owned = phrases.owned[starts]
+                held += _counted_once(hashes[owned], phrases.times[starts[owned]])
+                total += len(held[-1][0]) + len(held[-2][0])
+                if total >= HELD_HASHES:
+                    yield rows(held)
+                    held, total = [], 0
+        if total:
+            yield rows(held)
 
-def _count(length: int, filters: list, texts: tuple[int, ...]):
-    """Count phrases of the lengths in `texts`, or if there are none, the hashes of the longest ones.
+    return run
 
-    Only phrases whose parts pass the filters of their lengths are counted.
-    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, table in _gathered(batches, BATCH_BYTES):
-            phrases = _Phrases(language, table)
-            passing = np.ones(len(phrases.codes), bool)
-            for n in range(1, length + 1):
-                if n > 1:
-                    phrases.lengthen(passing)
-                    passing = phrases.follows
-                if n <= len(filters):
-                    passing = passing & _passes(filters[n - 1].value, phrases.hashes)
-                if n in texts or (n == length and not texts):
-                    at, counts = phrases.counted(passing)
-                    words = phrases.texts(at) if texts else None
-                    yield _counted_rows(language, n, words, phrases.hashes[at], counts)
+def _frequent_bits(min_count: int, bits: int, ranges: int):
+    """The part of a bit filter that one range of hashes fills."""
+
+    def run(table: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(table.column("hashes").to_pylist()), np.uint64)
+        times = np.frombuffer(b"".join(table.column("times").to_pylist()), np.int32)
+        keys, sums, _ = _summed(hashes, times.astype(np.int64))
+        found = np.zeros(bits // ranges, bool)
+        found[_slot(keys[sums >= min_count], bits) % len(found)] = True
+        return pa.table(
+            {"part": table.column("part").slice(0, 1), "bits": [np.packbits(found, bitorder="little").tobytes()]}
+        )
 
     return run
 
 
-def _counted_rows(language: str, n: int, words: list[bytes] | None, hashes: np.ndarray, counts: np.ndarray):
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.repeat(language, len(counts)),
-            pa.repeat(n, len(counts)).cast(pa.int32()),
-            pa.array(words, pa.binary()) if words is not None else pa.nulls(len(counts), pa.binary()),
-            pa.array(hashes.view(np.int64)),
-            pa.array(counts),
-        ],
-        names=["lang", "words", "phrase", "place", "times"],
-    )
+def _count_texts(filters: list):
+    """Count the phrases of all lengths that pass the filters, by their texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language, vocabulary, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                phrases, vocabulary = _Phrases(*row), np.array(vocabulary.split(b" "), object)
+                numbers = np.zeros(len(phrases.codes), np.int64)
+                for length, (starts, _) in enumerate(phrases.by_length(len(filters), filters), 1):
+                    # Exact numbers for the phrases: that of the one without the last word, and the last word's.
+                    pairs = numbers[starts] * len(vocabulary) + phrases.codes[starts + length - 1]
+                    numbers[starts] = np.unique(pairs, return_inverse=True)[1]
+                    starts = starts[phrases.owned[starts]]
+                    _, times, first = _summed(numbers[starts], phrases.times[starts])
+                    words = [vocabulary[phrases.codes[starts[first] + i]] for i in range(length)]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.repeat(language, len(times)),
+                            pa.repeat(length, len(times)).cast(pa.int32()),
+                            pa.array([b" ".join(phrase) for phrase in zip(*words)], pa.binary()),
+                            pa.array(times),
+                        ],
+                        names=["lang", "words", "phrase", "times"],
+                    )
+
+    return run
 
 
 def frequent_phrases(
@@ -241,30 +303,29 @@ def frequent_phrases(
 ) -> tuple[DataFrame, DataFrame]:
     """(lang, words, phrase, times) of all phrases up to LONGEST words that occur `min_count` times or
     more, and (lang, n) with the number of all words. `filter_bits` is a power of two."""
-    parsed = stored(parse_documents(docs, every), "parsed-chunks")
-    context = docs.sparkSession.sparkContext
-    frequent = F.col("times") >= min_count
-
-    def counted(length: int, filters: list, *texts: int) -> DataFrame:
-        rows = parsed.mapInArrow(
-            _count(length, filters, texts), "lang string, words int, phrase binary, place long, times long"
+    arrays = "hashes binary, codes binary, sizes binary, last binary, times binary"
+    encoded = parse_documents(docs, every).mapInArrow(_encode, f"lang string, n long, vocabulary binary, {arrays}")
+    encoded = stored(encoded, "parsed-chunks")
+    numbers = encoded.select("hashes", "codes", "sizes", "last", "times")
+    ranges = max(1, filter_bits // RANGE_BITS)
+    filters = []
+    for length in range(1, LONGEST + 1):
+        counted = numbers.mapInArrow(
+            _count_hashes(length, filters, min_count, ranges), "part int, hashes binary, times binary"
         )
-        if not texts:
-            return rows.groupBy("place").agg(F.sum("times").alias("times"))
-        return rows.groupBy("lang", "words", "phrase", "place").agg(F.sum("times").alias("times"))
-
-    def keep(found: DataFrame, filters: list) -> list:
-        return [*filters, context.broadcast(_filter(found.filter(frequent), filter_bits))]
-
-    words = stored(counted(1, [], 1), "word-counts")
-    filters = keep(words, [])
-    filters = keep(counted(2, filters), filters)  # pairs are many, so their hashes are counted first
-    shorter = stored(counted(3, filters, 2, 3).filter(frequent), "phrase-counts")
-    filters = keep(shorter.filter("words = 3"), filters)
-    longest = counted(LONGEST, filters, LONGEST).filter(frequent)
-    found = words.filter(frequent).union(shorter).union(longest)
-    found = found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "times")
-    return stored(found, "frequent-phrases"), words.groupBy("lang").agg(F.sum("times").alias("n"))
+        parts = counted.groupBy("part").applyInArrow(
+            _frequent_bits(min_count, filter_bits, ranges), "part int, bits binary"
+        )
+        found = np.zeros((ranges, filter_bits // ranges // 8), np.uint8)
+        for row in parts.collect():  # `filter_bits` in all, however many phrases there are
+            found[row.part] = np.frombuffer(row.bits, np.uint8)
+        filters = [*filters, docs.sparkSession.sparkContext.broadcast(found.reshape(-1))]
+    texts = encoded.select("lang", "vocabulary", *numbers.columns).mapInArrow(
+        _count_texts(filters), "lang string, words int, phrase binary, times long"
+    )
+    frequent = texts.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times")).filter(F.col("times") >= min_count)
+    found = frequent.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "times")
+    return stored(found, "frequent-phrases"), encoded.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _parts(sizes: range) -> Column:

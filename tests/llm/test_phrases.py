@@ -76,5 +76,19 @@ def test_chunks_cover_every_phrase_once():
         assert parsed == whole
 
 
+def test_texts_are_counted_for_frequent_phrases_only(spark, monkeypatch):
+    rows = [("en", " ".join(f"{w}{i % 7}" for w in "abcd") + f" only{i}") for i in range(70)]  # made up
+    passing, counted = [], phrases._count_texts
+
+    def watched(filters):
+        passing.extend(int(np.unpackbits(f.value).sum()) for f in filters)
+        return counted(filters)
+
+    monkeypatch.setattr(phrases, "_count_texts", watched)
+    found, _ = phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), min_count=10)
+    assert found.count() == 7 * (4 + 3 + 2 + 1)
+    assert passing == [28, 21, 14, 7]  # none with a word that occurs once
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
