@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +33,12 @@ COVERED = 80  # percent of a phrase's occurrences within one longer phrase that
 TOP = 2000
 FILTER_BITS = 1 << 27
 BATCH_BYTES = 16 << 20
+TEXT_BYTES = 4 << 20  # texts parsed at a time, which takes many times their size
 RANGE_BITS = 1 << 17  # bits of the filter that one group of hashes fills
 HELD_HASHES = 4 << 20  # counted hashes that a task holds before it passes them on
+HELD_TEXT_BYTES = 64 << 20  # the same for counted texts of a language
+HELD_ROWS = 1 << 16  # counted texts in one batch
+PART_WORDS = 1 << 20  # words whose phrases are looked for at a time
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _CLEAN = bytes.maketrans(
@@ -123,7 +128,7 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[st
 
 def _parse(every: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, table in _gathered(batches, BATCH_BYTES):
+        for language, table in _gathered(batches, TEXT_BYTES):
             lines = pieces(table.column(1).to_pylist())
             found, last = chunks(lines, every) if lines else ([], [])
             yield pa.RecordBatch.from_arrays(
@@ -163,18 +168,35 @@ ENCODED = pa.schema(
 )
 
 
-class _Phrases:
-    """Phrases in the chunks of one encoded row, each counted where it is owned."""
+def _encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Buffer]]:
+    """The columns of each encoded row, as they lie in the batch: rows are large, and copies would add up."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield [column[i].as_buffer() for column in batch.columns]
+
 
-    def __init__(self, hashes: bytes, codes: bytes, sizes: bytes, last: bytes, times: bytes):
-        self.codes = np.frombuffer(codes, np.int32)
-        self.words = np.frombuffer(hashes, np.uint64)[self.codes]
-        size = np.frombuffer(sizes, np.int32)
+class _Phrases:
+    """Phrases in some chunks of an encoded row, each counted where it is owned."""
+
+    @classmethod
+    def parts(cls, *row: pa.Buffer, words: int = PART_WORDS) -> Iterator[_Phrases]:
+        """The chunks of a row, about `words` words at a time, as the work on a word takes many times its size."""
+        types = (np.uint64, np.int32, np.int32, bool, np.int64)
+        hashes, codes, size, last, times = (np.frombuffer(column, kind) for column, kind in zip(row, types))
+        ends = np.cumsum(size, dtype=np.int64)
+        edges = np.flatnonzero(np.diff(ends // words, prepend=0, append=-1))
+        for a, b in zip([0, *edges], edges):
+            if a < b:
+                yield cls(hashes, codes[ends[a] - size[a] : ends[b - 1]], size[a:b], last[a:b], times[a:b])
+
+    def __init__(self, hashes: np.ndarray, codes: np.ndarray, size: np.ndarray, last: np.ndarray, times: np.ndarray):
+        self.codes = codes
+        self.words = hashes[codes]
         # Words from here to the end of the chunk, this one included.
         self.left = np.repeat(np.cumsum(size), size) - np.arange(len(self.codes))
         # The words at a cut belong to the next chunk, so phrases that start there are left to it.
-        self.owned = np.repeat(np.frombuffer(last, bool), size) | (self.left > OVERLAP)
-        self.times = np.repeat(np.frombuffer(times, np.int64), size)
+        self.owned = np.repeat(last, size) | (self.left > OVERLAP)
+        self.times = np.repeat(times, size)
 
     def by_length(self, longest: int, filters: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(starts, hashes) of the phrases of 1, 2, ... words that pass the filter of their length, if
@@ -222,34 +244,44 @@ def _passes(filtered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 def _count_hashes(length: int, filters: list, min_count: int, ranges: int):
     """Count the hashes of phrases of `length` words. A row holds many, all of one range of hashes."""
 
-    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        hashes, times, _ = _summed(*map(np.concatenate, zip(*held)))
-        times = np.minimum(times, min_count).astype(np.int32)  # more makes no difference
-        edges = np.searchsorted(_slot(hashes, ranges), np.arange(ranges + 1)) if ranges > 1 else [0, len(hashes)]
-        found = [(i, a, b) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([i for i, _, _ in found], pa.int32()),
-                pa.array([hashes[a:b].tobytes() for _, a, b in found], pa.binary()),
-                pa.array([times[a:b].tobytes() for _, a, b in found], pa.binary()),
-            ],
-            names=["part", "hashes", "times"],
-        )
+    starts = np.arange(1, ranges, dtype=np.uint64) << np.uint64(65 - ranges.bit_length())  # of all ranges but the first
+    step = max(1, ranges // 16)
+
+    def edges(hashes: np.ndarray, first: int = 0, last: int = ranges) -> np.ndarray:
+        return np.concatenate([[0], np.searchsorted(hashes, starts[first : last - 1]), [len(hashes)]])
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """One row for each range. Some ranges are summed at a time, as sorting takes several times their size."""
+        places = [edges(hashes) for hashes, _ in held]
+        for a in range(0, ranges, step):
+            some = [(h[e[a] : e[a + step]], t[e[a] : e[a + step]]) for (h, t), e in zip(held, places)]
+            hashes, times, _ = _summed(*map(np.concatenate, zip(*some)))
+            times = np.minimum(times, min_count).astype(np.int32)
+            cuts = edges(hashes, a, a + step)
+            found = [(i, x, y) for i, x, y in zip(range(a, a + step), cuts[:-1], cuts[1:]) if x < y]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([i for i, _, _ in found], pa.int32()),
+                    pa.array([hashes[x:y].tobytes() for _, x, y in found], pa.binary()),
+                    pa.array([times[x:y].tobytes() for _, x, y in found], pa.binary()),
+                ],
+                names=["part", "hashes", "times"],
+            )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                phrases = _Phrases(*row)
-                *_, (starts, hashes) = phrases.by_length(length, filters)
-                owned = phrases.owned[starts]
-                held += _counted_once(hashes[owned], phrases.times[starts[owned]])
-                total += len(held[-1][0]) + len(held[-2][0])
+        for row in _encoded_rows(batches):
+            for phrases in _Phrases.parts(*row):
+                *_, (found, hashes) = phrases.by_length(length, filters)
+                owned = phrases.owned[found]
+                for distinct, times in _counted_once(hashes[owned], phrases.times[found[owned]]):
+                    held.append((distinct, np.minimum(times, min_count).astype(np.int32)))  # more makes no difference
+                    total += len(distinct)
                 if total >= HELD_HASHES:
-                    yield rows(held)
+                    yield from rows(held)
                     held, total = [], 0
         if total:
-            yield rows(held)
+            yield from rows(held)
 
     return run
 
@@ -270,30 +302,41 @@ def _frequent_bits(min_count: int, bits: int, ranges: int):
     return run
 
 
-def _count_texts(filters: list):
-    """Count the phrases of all lengths that pass the filters, by their texts."""
+def _with_texts(vocabulary: pa.Array, phrases: _Phrases, filters: list) -> Iterator[pa.Table]:
+    """The texts of the phrases that pass the filters, with their times, length by length."""
+    numbers = np.zeros(len(phrases.codes), np.int64)
+    for length, (starts, _) in enumerate(phrases.by_length(len(filters), filters), 1):
+        # Exact numbers for the phrases: that of the one without the last word, and the last word's.
+        pairs = numbers[starts] * len(vocabulary) + phrases.codes[starts + length - 1]
+        numbers[starts] = np.unique(pairs, return_inverse=True)[1]
+        starts = starts[phrases.owned[starts]]
+        _, times, first = _summed(numbers[starts], phrases.times[starts])
+        words = [vocabulary.take(pa.array(phrases.codes[starts[first] + i])) for i in range(length)]
+        yield pa.table({"phrase": pc.binary_join_element_wise(*words, b" "), "times": times})
+
+
+def _count_texts(filters: list, held_bytes: int = HELD_TEXT_BYTES):
+    """Count the phrases of all lengths that pass the filters, by their texts. A task adds up what its
+    rows hold, and passes counts on whenever those of a language reach `held_bytes`."""
+
+    def rows(language: str, counted: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in counted.to_batches(max_chunksize=HELD_ROWS):
+            columns = [pa.repeat(language, batch.num_rows), batch.column("phrase"), batch.column("times")]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for language, vocabulary, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                phrases, vocabulary = _Phrases(*row), np.array(vocabulary.split(b" "), object)
-                numbers = np.zeros(len(phrases.codes), np.int64)
-                for length, (starts, _) in enumerate(phrases.by_length(len(filters), filters), 1):
-                    # Exact numbers for the phrases: that of the one without the last word, and the last word's.
-                    pairs = numbers[starts] * len(vocabulary) + phrases.codes[starts + length - 1]
-                    numbers[starts] = np.unique(pairs, return_inverse=True)[1]
-                    starts = starts[phrases.owned[starts]]
-                    _, times, first = _summed(numbers[starts], phrases.times[starts])
-                    words = [vocabulary[phrases.codes[starts[first] + i]] for i in range(length)]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.repeat(language, len(times)),
-                            pa.repeat(length, len(times)).cast(pa.int32()),
-                            pa.array([b" ".join(phrase) for phrase in zip(*words)], pa.binary()),
-                            pa.array(times),
-                        ],
-                        names=["lang", "words", "phrase", "times"],
-                    )
+        held: dict[str, pa.Table] = {}
+        for language, vocabulary, *row in _encoded_rows(batches):
+            language = bytes(language).decode()
+            words = pa.array(bytes(vocabulary).split(b" "), pa.binary())
+            for phrases in _Phrases.parts(*row):
+                found = [*_with_texts(words, phrases, filters), *([held[language]] if language in held else [])]
+                summed = pa.concat_tables(found).group_by("phrase").aggregate([("times", "sum")])
+                held[language] = summed.rename_columns(["phrase", "times"])
+                if summed.nbytes >= held_bytes:
+                    yield from rows(language, held.pop(language))
+        for language, counted in held.items():
+            yield from rows(language, counted)
 
     return run
 
@@ -321,10 +364,11 @@ def frequent_phrases(
             found[row.part] = np.frombuffer(row.bits, np.uint8)
         filters = [*filters, docs.sparkSession.sparkContext.broadcast(found.reshape(-1))]
     texts = encoded.select("lang", "vocabulary", *numbers.columns).mapInArrow(
-        _count_texts(filters), "lang string, words int, phrase binary, times long"
+        _count_texts(filters), "lang string, phrase binary, times long"
     )
-    frequent = texts.groupBy("lang", "words", "phrase").agg(F.sum("times").alias("times")).filter(F.col("times") >= min_count)
-    found = frequent.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "times")
+    frequent = texts.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).filter(F.col("times") >= min_count)
+    phrase = F.col("phrase").cast("string")
+    found = frequent.select("lang", F.size(F.split(phrase, " ")).alias("words"), phrase.alias("phrase"), "times")
     return stored(found, "frequent-phrases"), encoded.groupBy("lang").agg(F.sum("n").alias("n"))
 
 

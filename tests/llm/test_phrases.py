@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from meterlake.llm import phrases
 
@@ -90,5 +92,22 @@ def test_texts_are_counted_for_frequent_phrases_only(spark, monkeypatch):
     assert passing == [28, 21, 14, 7]  # none with a word that occurs once
 
 
+def test_a_task_passes_each_text_on_once():
+    made_up = {"lang": ["en"] * 2, "chunk": [b"a b c d", b"a b x"], "last": [True] * 2, "times": [3, 4]}
+    (encoded,) = phrases._encode(iter([pa.RecordBatch.from_pydict(made_up | {"chunk": pa.array(made_up["chunk"])})]))
+    encoded = encoded.select(["lang", *phrases.ENCODED.names[2:]])
+    every = [SimpleNamespace(value=np.full(1 << 10, 255, np.uint8))] * phrases.LONGEST  # filters that all phrases pass
+    expected = Counter()
+    for words, times in (("abcd", 6), ("abx", 8)):
+        expected.update({" ".join(words[i:j]): times for i in range(4) for j in range(i + 1, len(words) + 1)})
+    for held, at_once in ((1 << 20, True), (1, False)):
+        found = pa.Table.from_batches(phrases._count_texts(every, held)(iter([encoded, encoded])))
+        sums = Counter()
+        for phrase, times in zip(found["phrase"].to_pylist(), found["times"].to_pylist()):
+            sums[phrase.decode()] += times
+        assert sums == expected
+        assert (found.num_rows == len(expected)) == at_once
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
