@@ -12,6 +12,7 @@ on disk, unread; `unused_folders` lists it for whoever looks after the storage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -95,15 +96,22 @@ def merge_small_files(wh: Warehouse, table_name: str, target: int = TARGET_BYTES
 
 
 def _dealt(rows: DataFrame, copies: list[Copy], target: int) -> DataFrame:
-    """Rows with their load id, dealt so that each task writes about one file of the target size."""
+    """Rows with their load id, dealt so that each task writes one file of about the target size.
+
+    Every part of a copy has a task of its own. Were parts dealt by a hash, several could meet in one
+    task, which then sorts them all.
+    """
 
     def lookup(values: dict[str, int]):
         return F.create_map(*[F.lit(x) for item in values.items() for x in item])[F.col(SOURCE_FILE)]
 
     parts = {c.commit["source_file"]: c.parts(target) for c in copies}
+    first = dict(zip(parts, accumulate(parts.values(), initial=0)))
     part = F.pmod(F.xxhash64(*rows.columns), lookup(parts))
     load_ids = {c.commit["source_file"]: c.commit["load_id"] for c in copies}
-    return rows.withColumn("load_id", lookup(load_ids)).repartition(sum(parts.values()), SOURCE_FILE, part)
+    return rows.withColumn("load_id", lookup(load_ids)).repartitionById(
+        sum(parts.values()), (lookup(first) + part).cast("int")
+    )
 
 
 def unused_folders(wh: Warehouse, table_name: str) -> list[str]:

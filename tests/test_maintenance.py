@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.plans import loads, maintenance, restatement, rollback
 from meterlake.schemas import BRONZE_TABLE, SILVER_TABLE
@@ -54,6 +55,14 @@ def test_upkeep_keeps_rows_and_refuses_old_versions(spark, loaded):
     assert wh.read_silver().count() == wh.ledger_rows(SILVER_TABLE)[-1]["total_rows"] > len(kept[4])
 
 
+def test_every_merged_file_is_written_by_its_own_task(spark):
+    copies = [maintenance.Copy({"source_file": f"month-{i}", "load_id": i}, [50] * (1 + i % 3)) for i in range(12)]
+    rows = spark.range(6000).select("id", F.concat(F.lit("month-"), F.col("id") % 12).alias("_source_file"))
+    tasks = maintenance._dealt(rows, copies, target=50).groupBy(F.spark_partition_id().alias("task"))
+    found = tasks.agg(F.count_distinct("_source_file").alias("files")).collect()
+    assert [r["files"] for r in found] == [1] * 24
+
+
 def test_large_files_stay_apart(loaded):
     wh = loaded[0]
     maintenance.merge_small_files(wh, BRONZE_TABLE, target=8 << 10)
