@@ -36,7 +36,7 @@ BATCH_BYTES = 16 << 20
 TEXT_BYTES = 4 << 20  # texts parsed at a time, which takes many times their size
 RANGE_BITS = 1 << 17  # bits of the filter that one group of hashes fills
 HELD_HASHES = 4 << 20  # counted hashes that a task holds before it passes them on
-HELD_TEXT_BYTES = 64 << 20  # the same for counted texts of a language
+HELD_TEXT_BYTES = 64 << 20  # the same for counted texts of all languages
 HELD_ROWS = 1 << 16  # counted texts in one batch
 PART_WORDS = 1 << 20  # words whose phrases are looked for at a time
 
@@ -103,8 +103,17 @@ def chunks(lines: bytes, every: int = CHUNK_WORDS) -> tuple[list[bytes], np.ndar
     return [lines[start:end] for start, end in bounds], last
 
 
+def _cut_by_size(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, about `size` bytes of its second column at a time."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(), dtype=np.int64)
+    edges = np.flatnonzero(np.diff(ends // size, prepend=0, append=-1))
+    for start, end in zip([0, *edges], edges):
+        if start < end:
+            yield batch.slice(start, end - start)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, pa.Table]]:
-    """Batches joined to about `size` bytes, and split by their first column, the language."""
+    """Batches joined or cut to about `size` bytes, and split by their first column, the language."""
 
     def by_language(held: list[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
         table = pa.Table.from_batches(held)
@@ -115,10 +124,9 @@ def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[st
             yield language, table.take(pa.array(order[start:end]))
 
     held, total = [], 0
-    for batch in batches:
-        if batch.num_rows:
-            held.append(batch)
-            total += batch.nbytes
+    for batch in (part for whole in batches for part in _cut_by_size(whole, size)):
+        held.append(batch)
+        total += batch.nbytes
         if total >= size:
             yield from by_language(held)
             held, total = [], 0
@@ -173,6 +181,7 @@ def _encoded_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.Buffer]
     for batch in batches:
         for i in range(batch.num_rows):
             yield [column[i].as_buffer() for column in batch.columns]
+            pa.default_memory_pool().release_unused()  # or a worker keeps it through all its later tasks
 
 
 class _Phrases:
@@ -317,7 +326,7 @@ def _with_texts(vocabulary: pa.Array, phrases: _Phrases, filters: list) -> Itera
 
 def _count_texts(filters: list, held_bytes: int = HELD_TEXT_BYTES):
     """Count the phrases of all lengths that pass the filters, by their texts. A task adds up what its
-    rows hold, and passes counts on whenever those of a language reach `held_bytes`."""
+    rows hold, and passes on those of the largest language whenever all reach `held_bytes`."""
 
     def rows(language: str, counted: pa.Table) -> Iterator[pa.RecordBatch]:
         for batch in counted.to_batches(max_chunksize=HELD_ROWS):
@@ -333,8 +342,9 @@ def _count_texts(filters: list, held_bytes: int = HELD_TEXT_BYTES):
                 found = [*_with_texts(words, phrases, filters), *([held[language]] if language in held else [])]
                 summed = pa.concat_tables(found).group_by("phrase").aggregate([("times", "sum")])
                 held[language] = summed.rename_columns(["phrase", "times"])
-                if summed.nbytes >= held_bytes:
-                    yield from rows(language, held.pop(language))
+                while sum(table.nbytes for table in held.values()) >= held_bytes:
+                    largest = max(held, key=lambda name: held[name].nbytes)
+                    yield from rows(largest, held.pop(largest))
         for language, counted in held.items():
             yield from rows(language, counted)
 

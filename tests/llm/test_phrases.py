@@ -109,5 +109,30 @@ def test_a_task_passes_each_text_on_once():
         assert (found.num_rows == len(expected)) == at_once
 
 
+def test_large_batches_are_cut_before_they_are_parsed():
+    made_up = [("en" if i % 3 else "de", b"%d " % i * (i % 50)) for i in range(2000)] + [("en", b"long " * 4000)]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([lang for lang, _ in made_up]), pa.array([text for _, text in made_up])], names=["lang", "text"]
+    )
+    parts = [(lang, table["text"].to_pylist()) for lang, table in phrases._gathered(iter([batch, batch[:0], batch]), 9000)]
+    assert all(sum(len(text) for text in texts if len(text) < 20000) < 18000 for _, texts in parts)
+    for lang in ("en", "de"):
+        assert [t for name, texts in parts if name == lang for t in texts] == [t for name, t in made_up * 2 if name == lang]
+
+
+def test_counts_of_all_languages_together_are_bounded():
+    chunk = b" ".join(b"w%d" % i for i in range(500))  # made up
+    batches = []
+    for lang in ("de", "en", "fr", "it"):
+        made_up = {"lang": [lang], "chunk": pa.array([chunk]), "last": [True], "times": [1]}
+        (encoded,) = phrases._encode(iter([pa.RecordBatch.from_pydict(made_up)]))
+        batches.append(encoded.select(["lang", *phrases.ENCODED.names[2:]]))
+    every = [SimpleNamespace(value=np.full(1 << 10, 255, np.uint8))] * phrases.LONGEST  # filters that all phrases pass
+    one = sum(b.nbytes for b in phrases._count_texts(every)(iter(batches[:1])))
+    read = []
+    first = next(phrases._count_texts(every, 2 * one)(read.append(b) or b for b in batches))
+    assert first.num_rows == 500 + 499 + 498 + 497 and len(read) < len(batches)
+
+
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
